@@ -1,0 +1,204 @@
+"""Student change logs: creates, full updates, patches and deletes applied as if one at a time.
+
+No loop over requests. The sequential rules reduce to per-key facts:
+
+* after a valid create the key always exists (created, or already there), and after
+  a delete it never does (deleted, or not found). So whether a key exists before a
+  request is the last such mark among the key's earlier requests, or whether the
+  key was stored. That is an ordered carry per key (rowkeep.operators.carry), the
+  only ordered step, and it is built to stay balanced on a hot key;
+* every status follows from that flag, the request's own validity and, for a
+  request whose body names another key, whether that other key exists at that
+  moment (a second probe through the same carry);
+* the final table takes, per key, each field's latest value over successful
+  writes (a create sets every field) and drops keys whose last success is a
+  delete: an aggregate that combines map-side.
+
+Requests without a usable key go around the carry, so they never pile into one
+partition.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowkeep.operators.carry import DEFAULT_CHUNKS, carry_last, seq_chunk
+from rowkeep.operators.validate import ERROR_TYPE, validate_student_requests
+from rowkeep.sources.tables import BODY_OPS, distinct_requests
+from rowkeep.specs import STUDENTS
+
+VALUE_FIELDS = tuple(f.name for f in STUDENTS.value_fields)
+FIELDS = STUDENTS.names
+MIN_SEQ = -(2**63)
+SUCCESS = ("created", "updated", "deleted")
+
+_REQUEST_COLS = ["seq", "received_at", "ts", "actor", "op", "target_id", "content_type", "payload"]
+
+
+def validated_requests(requests: DataFrame, ops: tuple[str, ...]) -> DataFrame:
+    """Distinct requests with an op in ``ops``; bodies of create, update and patch are validated.
+
+    Adds id, first_name, last_name, dob (cleaned body values), set_fields, is_valid
+    and errors. Requests without a body (delete, retrieve) are valid and set nothing.
+    """
+    reqs = distinct_requests(requests.where(F.col("op").isin(*ops)).select(*_REQUEST_COLS))
+    checked = validate_student_requests(reqs)
+    body = F.col("op").isin(*BODY_OPS)
+    empty_errors = F.array().cast(ERROR_TYPE)
+    return checked.select(
+        *_REQUEST_COLS,
+        *[F.when(body, F.col(n)).alias(n) for n in FIELDS],
+        F.when(body, F.col("set_fields")).otherwise(F.array().cast("array<string>")).alias("set_fields"),
+        F.when(body, F.col("is_valid")).otherwise(F.lit(True)).alias("is_valid"),
+        F.when(body, F.col("errors")).otherwise(empty_errors).alias("errors"),
+    )
+
+
+def _rekeys(df: DataFrame) -> F.Column:
+    """Update or patch whose valid body names a different key than the one addressed."""
+    return (
+        F.col("op").isin("update", "patch")
+        & F.col("id").isNotNull()
+        & F.col("target_id").isNotNull()
+        & (F.col("id") != F.col("target_id"))
+    )
+
+
+@dataclass
+class ChangeLog:
+    """A classified change log.
+
+    ``keyed`` holds one row per stored row (op 'stored') and per request with a
+    usable key, with ``key``, ``exists_before`` and ``status``; ``keyless`` holds
+    the requests without one. ``chunk`` is the order chunk used by the carries.
+    """
+
+    keyed: DataFrame
+    keyless: DataFrame
+    chunk: F.Column
+
+    def outcomes(self) -> DataFrame:
+        """seq, op, id, status, errors (with 'unique' added where a taken key made it invalid)."""
+        cols = ["seq", "received_at", "ts", "actor", "op", F.col("key").alias("id"), "status", "errors", "set_fields"]
+        keyed = self.keyed.where(F.col("op").isin("create", "update", "patch", "delete")).select(*cols)
+        return keyed.unionByName(self.keyless.select(*cols))
+
+    def retrieves(self) -> DataFrame:
+        return self.keyed.where(F.col("op") == "retrieve").unionByName(
+            self.keyless.where(F.col("op") == "retrieve"), allowMissingColumns=True
+        )
+
+    def final_table(self) -> DataFrame:
+        """The table after every request: one row per key that exists at the end."""
+        ok = (F.col("op") == "stored") | F.col("status").isin(*SUCCESS)
+        latest = {
+            f: F.max_by(F.col(f), F.when(ok & _sets(f), F.col("seq"))).alias(f) for f in VALUE_FIELDS
+        }
+        final = self.keyed.groupBy("key").agg(
+            F.max_by(F.col("op"), F.when(ok, F.col("seq"))).alias("_last_op"), *latest.values()
+        )
+        return final.where(F.col("_last_op").isNotNull() & (F.col("_last_op") != "delete")).select(
+            F.col("key").alias("id"), *VALUE_FIELDS
+        )
+
+    def with_values_before(self) -> DataFrame:
+        """``keyed`` plus ``<field>_before``: the key's values just before each row.
+
+        A second carry over the successful writes; used for change history and for
+        reads answered in order.
+        """
+        ok = (F.col("op") == "stored") | F.col("status").isin("created", "updated")
+        staged = self.keyed.withColumns(
+            {f"_v_{f}": F.when(ok & _sets(f), F.struct(F.col(f).alias("v"))) for f in VALUE_FIELDS}
+        )
+        carried = carry_last(staged, "key", "seq", self.chunk, [f"_v_{f}" for f in VALUE_FIELDS])
+        return carried.withColumns(
+            {f"{f}_before": F.col(f"_v_{f}_before.v") for f in VALUE_FIELDS}
+        ).drop(*[f"_v_{f}" for f in VALUE_FIELDS], *[f"_v_{f}_before" for f in VALUE_FIELDS])
+
+
+def _sets(field: str) -> F.Column:
+    """Whether a row writes ``field``: stored rows and creates set all fields, others their set_fields."""
+    return F.col("op").isin("stored", "create") | F.array_contains(F.col("set_fields"), field)
+
+
+def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CHUNKS) -> ChangeLog:
+    """Give every request its status, applying the log in seq order against ``roster``.
+
+    ``validated`` comes from validated_requests (read from a written table, so its
+    filters stay cheap). Statuses: create is invalid, duplicate or created; update and
+    patch are not_found, invalid, rekey_unsupported or updated; delete is not_found
+    or deleted; retrieve rows get exists_before only.
+    """
+    key = F.when(F.col("op") == "create", F.col("id")).otherwise(F.col("target_id"))
+    reqs = validated.withColumn("key", key)
+    lo = validated.agg(F.min("seq")).scalar()
+    hi = validated.agg(F.max("seq")).scalar()
+    chunk = seq_chunk(F.col("seq"), lo, hi, n_chunks)
+
+    mark = F.when((F.col("op") == "create") & F.col("is_valid"), F.lit(True)).when(
+        F.col("op") == "delete", F.lit(False)
+    )
+    keyed_reqs = reqs.where(F.col("key").isNotNull()).withColumn("mark", mark)
+    stored = roster.select(
+        F.lit(MIN_SEQ).alias("seq"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("timestamp").alias("ts"),
+        F.lit(None).cast("long").alias("actor"),
+        F.lit("stored").alias("op"),
+        F.col("id").alias("target_id"),
+        F.lit(None).cast("string").alias("content_type"),
+        F.lit(None).cast("string").alias("payload"),
+        *FIELDS,
+        F.array(*[F.lit(f) for f in FIELDS]).alias("set_fields"),
+        F.lit(True).alias("is_valid"),
+        F.array().cast(ERROR_TYPE).alias("errors"),
+        F.col("id").alias("key"),
+        F.lit(True).alias("mark"),
+    )
+    # A probe asks whether the key a re-keying body names exists at that request.
+    probes = reqs.where(_rekeys(reqs) & F.col("is_valid")).select(
+        "seq", F.col("id").alias("key"), F.lit("probe").alias("op"), F.lit(None).cast("boolean").alias("mark")
+    )
+    rows = keyed_reqs.unionByName(stored).unionByName(probes, allowMissingColumns=True)
+    carried = carry_last(rows, "key", "seq", chunk, ["mark"]).withColumn(
+        "exists_before", F.coalesce(F.col("mark_before"), F.lit(False))
+    ).drop("mark_before")
+
+    probed = carried.where(F.col("op") == "probe").select("seq", F.col("exists_before").alias("body_taken"))
+    main = carried.where(F.col("op") != "probe")
+    rekey = main.where(_rekeys(main) & F.col("is_valid")).join(probed, "seq", "left")
+    main = main.where(~(_rekeys(main) & F.col("is_valid"))).withColumn("body_taken", F.lit(False)).unionByName(rekey)
+
+    exists = F.col("exists_before")
+    is_rekey = _rekeys(main)
+    status = (
+        F.when(F.col("op") == "stored", F.lit(None))
+        .when(F.col("op") == "retrieve", F.when(exists, "found").otherwise("not_found"))
+        .when(F.col("op") == "create", F.when(~F.col("is_valid"), "invalid").when(exists, "duplicate").otherwise("created"))
+        .when(F.col("op") == "delete", F.when(exists, "deleted").otherwise("not_found"))
+        .when(~exists, "not_found")
+        .when(~F.col("is_valid") | (is_rekey & F.col("body_taken")), "invalid")
+        .when(is_rekey, "rekey_unsupported")
+        .otherwise("updated")
+    )
+    unique = ((F.col("op") == "create") & ~F.col("is_valid") & exists) | (
+        (F.col("op") != "create") & is_rekey & F.col("body_taken") & exists
+    )
+    keyed = main.withColumn("status", status).withColumn(
+        "errors",
+        F.when(
+            unique, F.array_sort(F.array_union(F.col("errors"), F.array(F.struct(F.lit("id").alias("field"), F.lit("unique").alias("code")))))
+        ).otherwise(F.col("errors")).cast(ERROR_TYPE),
+    ).drop("mark", "body_taken")
+
+    keyless = reqs.where(F.col("key").isNull()).withColumns(
+        {
+            "exists_before": F.lit(False),
+            "status": F.when(F.col("op") == "create", "invalid").when(F.col("op") == "retrieve", "not_found").otherwise("not_found"),
+        }
+    )
+    return ChangeLog(keyed=keyed, keyless=keyless, chunk=chunk)
