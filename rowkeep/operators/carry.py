@@ -35,23 +35,32 @@ def seq_chunk(order: Column, lo: Column, hi: Column, n_chunks: int = DEFAULT_CHU
     )
 
 
-def carry_last(df: DataFrame, key: str, order: str, chunk: Column, values: list[str]) -> DataFrame:
+def carry_last(df: DataFrame, key: str, order: str, chunk: Column, values: list[str], how: str = "last") -> DataFrame:
     """Add ``<v>_before`` for each column v: its last non-null value among earlier rows of the key.
 
     Earlier means a smaller ``order`` value; ``order`` must be unique within a key.
     To carry a value that may legitimately be null, pass a struct wrapping it and
-    leave the struct null on rows that do not set it.
+    leave the struct null on rows that do not set it. With how='max', the result is
+    instead the largest value among the earlier rows (a running maximum).
     """
+    if how not in ("last", "max"):
+        raise ValueError(f"unknown carry {how!r}")
+
+    def scan(c: str) -> Column:
+        return F.last(c, ignorenulls=True) if how == "last" else F.max(c)
+
+    def summarise(v: str) -> Column:
+        return F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))) if how == "last" else F.max(v)
+
+    def combine(a: Column, b: Column) -> Column:
+        return F.coalesce(a, b) if how == "last" else F.greatest(a, b)
+
     df = df.withColumn("_chunk", chunk)
     within = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.withColumns({f"_local_{v}": F.last(v, ignorenulls=True).over(within) for v in values})
-    summary = df.groupBy(key, "_chunk").agg(
-        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"_last_{v}") for v in values]
-    )
+    local = df.withColumns({f"_local_{v}": scan(v).over(within) for v in values})
+    summary = df.groupBy(key, "_chunk").agg(*[summarise(v).alias(f"_last_{v}") for v in values])
     across = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = summary.select(
-        key, "_chunk", *[F.last(f"_last_{v}", ignorenulls=True).over(across).alias(f"_carry_{v}") for v in values]
-    )
+    carry_in = summary.select(key, "_chunk", *[scan(f"_last_{v}").over(across).alias(f"_carry_{v}") for v in values])
     out = local.join(carry_in, [key, "_chunk"], "left")
-    out = out.withColumns({f"{v}_before": F.coalesce(f"_local_{v}", f"_carry_{v}") for v in values})
+    out = out.withColumns({f"{v}_before": combine(F.col(f"_local_{v}"), F.col(f"_carry_{v}")) for v in values})
     return out.drop("_chunk", *[f"_{p}_{v}" for v in values for p in ("local", "carry")])

@@ -277,3 +277,87 @@ def student_retrieve_in_order(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.lit(None).cast(STUDENTS.field(f).spark_type).alias(f) for f in _VALUES],
     )
     return keyed.unionByName(keyless)
+
+
+# Stored-roster audits, exports and re-keys -------------------------------------------
+
+
+def student_schema_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored students breaking today's name rules, per field and code, zeros included."""
+    from rowkeep.operators.audit import schema_audit
+
+    return schema_audit(roster(spark, base_dir), STUDENTS)
+
+
+def roster_conformance_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored students split into conforming rows and quarantined rows with their problems.
+
+    Writes ``conforming`` (the stored fields of rows that meet today's rules) and
+    ``quarantine`` (the other rows with their problems) to a run folder, and
+    returns every row, with problems and conforms, read back from the two tables.
+    """
+    from rowkeep.operators.audit import conformance
+
+    checked = outputs.materialize(spark, conformance(roster(spark, base_dir), STUDENTS), "roster_conformance_checked")
+    out = outputs.run_dir(spark, "roster_conformance_split")
+    checked.where("conforms").select(*_FIELDS).write.mode("overwrite").parquet(f"{out}/conforming")
+    checked.where(~F.col("conforms")).select(*_FIELDS, "problems").write.mode("overwrite").parquet(f"{out}/quarantine")
+    good = spark.read.schema(STUDENTS.schema()).parquet(f"{out}/conforming").select(
+        *_FIELDS, F.array().cast("array<string>").alias("problems"), F.lit(True).alias("conforms")
+    )
+    bad = spark.read.parquet(f"{out}/quarantine").select(*_FIELDS, "problems", F.lit(False).alias("conforms"))
+    return good.unionByName(bad)
+
+
+def roster_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored student as one JSON object text: declared key order, explicit nulls, ISO dates."""
+    from rowkeep.operators.exports import export_json
+
+    return export_json(spark, roster(spark, base_dir), STUDENTS, outputs.run_dir(spark, "roster_json_export"))
+
+
+def roster_parquet_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The roster written under its declared schema and read back, checked."""
+    from rowkeep.operators.exports import save_table
+
+    return save_table(spark, roster(spark, base_dir), STUDENTS, outputs.run_dir(spark, "roster_parquet_write"))
+
+
+def rekey_outcomes(stored: DataFrame, validated_df: DataFrame) -> DataFrame:
+    """Status of each update or patch whose usable body id differs from its target.
+
+    Sources are read from ``stored`` only. not_found: the target is not stored;
+    invalid: the body fails validation; duplicate: the new key is stored or was
+    copied to by an earlier request; copied otherwise. Copied rows carry the source
+    row with the request's set fields laid over it.
+    """
+    reqs = validated_df.where(
+        F.col("op").isin("update", "patch") & F.col("id").isNotNull() & F.col("target_id").isNotNull()
+        & (F.col("id") != F.col("target_id"))
+    )
+    source = stored.select(F.col("id").alias("target_id"), F.struct(*_VALUES).alias("src"))
+    taken = stored.select("id", F.lit(True).alias("new_taken"))
+    joined = reqs.join(source, "target_id", "left").join(taken, "id", "left")
+    candidate = F.col("src").isNotNull() & F.col("is_valid") & F.col("new_taken").isNull()
+    first = joined.where(candidate).groupBy("id").agg(F.min("seq").alias("first_seq"))
+    rows = joined.join(first, "id", "left")
+    status = (
+        F.when(F.col("src").isNull(), "not_found")
+        .when(~F.col("is_valid"), "invalid")
+        .when(F.col("new_taken") | (F.col("seq") != F.col("first_seq")), "duplicate")
+        .otherwise("copied")
+    )
+    overlay = {
+        f: F.when(F.array_contains("set_fields", f), F.col(f)).otherwise(F.col(f"src.{f}")) for f in _VALUES
+    }
+    return rows.select("seq", "op", "target_id", "id", status.alias("status"), *[c.alias(f) for f, c in overlay.items()])
+
+
+def student_rekey_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored roster plus one copy per re-keying request that succeeds; old rows stay."""
+    stored = roster(spark, base_dir)
+    outcome = rekey_outcomes(stored, validated(spark, base_dir, ("update", "patch")))
+    out = outputs.run_dir(spark, "student_rekey_batch")
+    outcome.select("seq", "op", "target_id", "id", "status").write.mode("overwrite").parquet(f"{out}/outcomes")
+    copies = outcome.where(F.col("status") == "copied").select(*_FIELDS)
+    return stored.unionByName(copies)

@@ -52,6 +52,15 @@ def _json_columns(payload: Column) -> dict[str, Column]:
     }
 
 
+def strict_json(text: Column) -> Column:
+    """The JSON value of a text as a VARIANT, or null unless the whole text is one valid JSON value."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"\\u0000end-of-body"]')))
+    ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def _json_parts(wrapped: Column, raws: Column) -> tuple[Column, Column]:
     """(body_error, fields) for a JSON body, from the columns of _json_columns."""
     well_formed = (
@@ -142,18 +151,24 @@ def parse_bodies(df: DataFrame, payload: str = "payload", content_type: str = "c
 
 
 def body_field_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per request and top-level field (seq, field, kind, raw), plus bad-body rows.
+    """One row per request and top-level field (field, kind, raw), plus bad-body rows.
 
     A bad JSON body gives one row with field 'non_field_errors', its error as kind
-    and a null raw. ``parsed`` comes from parse_bodies.
+    and a null raw. ``parsed`` comes from parse_bodies. Rows come out of one
+    generator, so the parsed columns are computed once per request.
     """
-    fields = parsed.select(*keep, F.explode("fields").alias("field", "f")).select(
-        *keep, "field", F.col("f.kind").alias("kind"), F.col("f.raw").alias("raw")
-    )
-    errors = parsed.where(F.col("body_error").isNotNull()).select(
-        *keep,
-        F.lit("non_field_errors").alias("field"),
-        F.col("body_error").alias("kind"),
-        F.lit(None).cast("string").alias("raw"),
+    entries = F.transform(
+        F.map_entries("fields"),
+        lambda e: F.struct(e["key"].alias("field"), e["value"]["kind"].alias("kind"), e["value"]["raw"].alias("raw")),
     )
-    return fields.unionByName(errors)
+    error = F.when(
+        F.col("body_error").isNotNull(),
+        F.array(
+            F.struct(
+                F.lit("non_field_errors").alias("field"),
+                F.col("body_error").alias("kind"),
+                F.lit(None).cast("string").alias("raw"),
+            )
+        ),
+    ).otherwise(F.array().cast("array<struct<field:string,kind:string,raw:string>>"))
+    return parsed.select(*keep, F.inline(F.concat(entries, error)))
