@@ -48,7 +48,8 @@ def _json_columns(payload: Column) -> dict[str, Column]:
     """Parse a JSON body once: the sentinel-wrapped variant and the map of raw value texts."""
     return {
         "_wrapped": F.try_parse_json(F.concat(F.lit("["), payload, F.lit('\n,"\\u0000end-of-body"]'))),
-        "_raws": F.from_json(payload, "map<string,string>"),
+        # from_json keeps a repeated key twice; rebuilding the map keeps its last value.
+        "_raws": F.map_from_entries(F.map_entries(F.from_json(payload, "map<string,string>"))),
     }
 
 
