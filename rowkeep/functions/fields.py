@@ -25,11 +25,15 @@ FIELD_TYPE = T.StructType(
     ]
 )
 
-# Whitespace stripped from text: Unicode White_Space under (?U), plus U+001C..U+001F,
-# which Python's str.strip also removes. Together they are Python's 29 whitespace
-# characters.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)\A{_WS}+|{_WS}+\z"
+# The whitespace stripped from text: the 29 characters Python's str.isspace accepts
+# (ASCII tab to carriage return, the separators U+001C to U+001F, space, U+0085,
+# no-break space, U+1680, U+2000 to U+200A, the line and paragraph separators,
+# U+202F, U+205F and the ideographic space).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # An integer: optional sign, ASCII digits, and optionally a '.' followed only by zeros.
 _INTEGER = r"\A([+-]?[0-9]+)(?:\.0*)?\z"
@@ -46,8 +50,8 @@ def _empty_codes() -> Column:
 
 
 def strip_whitespace(text: Column) -> Column:
-    """Strip leading and trailing Unicode whitespace."""
-    return F.regexp_replace(text, _STRIP, "")
+    """Strip leading and trailing Unicode whitespace (no regular expression involved)."""
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def _codes(*pairs: tuple[Column, str]) -> Column:

@@ -23,6 +23,19 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNKS = 1024
 
 
+def order_bounds(df: DataFrame, order: str) -> tuple[int, int]:
+    """The smallest and largest value of the order column: one small aggregate, two numbers back."""
+    row = df.agg(F.min(order), F.max(order)).first()
+    lo = 0 if row[0] is None else int(row[0])
+    hi = lo if row[1] is None else int(row[1])
+    return lo, hi
+
+
+def chunk_of(order: str, bounds: tuple[int, int], n_chunks: int = DEFAULT_CHUNKS) -> Column:
+    """seq_chunk with known bounds."""
+    return seq_chunk(F.col(order), F.lit(bounds[0]), F.lit(bounds[1]), n_chunks)
+
+
 def seq_chunk(order: Column, lo: Column, hi: Column, n_chunks: int = DEFAULT_CHUNKS) -> Column:
     """Chunk number of an order value within [lo, hi], cut into ``n_chunks`` equal ranges.
 

@@ -25,8 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowkeep.operators.carry import DEFAULT_CHUNKS, carry_last, seq_chunk
+from rowkeep.operators.carry import DEFAULT_CHUNKS, carry_last, chunk_of, order_bounds
 from rowkeep.operators.validate import ERROR_TYPE, validate_student_requests
+from rowkeep.sources import outputs
 from rowkeep.sources.tables import BODY_OPS, distinct_requests
 from rowkeep.specs import STUDENTS
 
@@ -134,10 +135,9 @@ def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CH
     or deleted; retrieve rows get exists_before only.
     """
     key = F.when(F.col("op") == "create", F.col("id")).otherwise(F.col("target_id"))
-    reqs = validated.withColumn("key", key)
-    lo = validated.agg(F.min("seq")).scalar()
-    hi = validated.agg(F.max("seq")).scalar()
-    chunk = seq_chunk(F.col("seq"), lo, hi, n_chunks)
+    # The raw body is not needed past validation; leaving it out keeps the shuffled rows narrow.
+    reqs = validated.drop("content_type", "payload").withColumn("key", key)
+    chunk = chunk_of("seq", order_bounds(validated, "seq"), n_chunks)
 
     mark = F.when((F.col("op") == "create") & F.col("is_valid"), F.lit(True)).when(
         F.col("op") == "delete", F.lit(False)
@@ -150,8 +150,6 @@ def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CH
         F.lit(None).cast("long").alias("actor"),
         F.lit("stored").alias("op"),
         F.col("id").alias("target_id"),
-        F.lit(None).cast("string").alias("content_type"),
-        F.lit(None).cast("string").alias("payload"),
         *FIELDS,
         F.array(*[F.lit(f) for f in FIELDS]).alias("set_fields"),
         F.lit(True).alias("is_valid"),
@@ -167,6 +165,8 @@ def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CH
     carried = carry_last(rows, "key", "seq", chunk, ["mark"]).withColumn(
         "exists_before", F.coalesce(F.col("mark_before"), F.lit(False))
     ).drop("mark_before")
+    # Written once: the probe answers, the re-keys and the rest all read the same carried rows.
+    carried = outputs.materialize(validated.sparkSession, carried, "student_carried")
 
     probed = carried.where(F.col("op") == "probe").select("seq", F.col("exists_before").alias("body_taken"))
     main = carried.where(F.col("op") != "probe")
