@@ -124,3 +124,20 @@ def admin_object_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("action_time").alias("last_action_time"),
         F.max_by("user_id", F.struct("action_time", "id")).alias("last_user_id"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs whose result plain SQL can state.
+
+ADMIN_RECENT_ACTIONS_SQL = """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id, action_time, action_flag, content_type, object_repr FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY action_time DESC, id DESC) AS rank FROM admin_log)
+WHERE rank <= 10
+"""
+
+ADMIN_ACTIVITY_DAILY_SQL = """
+SELECT l.user_id, CAST(timezone('UTC', l.action_time) AS DATE) AS day, u.username,
+       count(*) FILTER (WHERE action_flag = 1) AS n_added, count(*) FILTER (WHERE action_flag = 2) AS n_changed,
+       count(*) FILTER (WHERE action_flag = 3) AS n_deleted, count(*) AS n_entries
+FROM admin_log l LEFT JOIN admin_users u ON u.user_id = l.user_id
+GROUP BY ALL
+"""

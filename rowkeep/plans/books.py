@@ -122,3 +122,10 @@ def book_schema_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     from rowkeep.operators.audit import schema_audit
 
     return schema_audit(load(spark, base_dir, "book_catalog"), BOOKS, stored_limits=True)
+
+
+# Reference SQL (DuckDB) for the jobs whose result plain SQL can state.
+
+BOOK_CATALOG_LISTING_SQL = "SELECT id, title, authour FROM book_catalog"
+
+BOOK_KEY_LOOKUP_SQL = "SELECT id, title, authour FROM book_catalog WHERE id = 7"

@@ -1,7 +1,24 @@
 """Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state, keyed by job name.
 
-Tests run each statement over the same tables, registered as views under their
-names, and compare it with the job's result.
+Each statement sits beside its job's code; this module gathers them. Tests run each
+statement over the same tables, registered as views under their names, and compare
+it with the job's result.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from rowkeep.plans import admin, books, requests, students
+
+ORACLE_SQL: dict[str, str] = {
+    "book_catalog_listing": books.BOOK_CATALOG_LISTING_SQL,
+    "book_key_lookup": books.BOOK_KEY_LOOKUP_SQL,
+    "student_roster_listing": students.STUDENT_ROSTER_LISTING_SQL,
+    "student_delete_batch": students.STUDENT_DELETE_BATCH_SQL,
+    "student_retrieve_batch": students.STUDENT_RETRIEVE_BATCH_SQL,
+    "student_admin_page": students.STUDENT_ADMIN_PAGE_SQL,
+    "request_daily_volume": requests.REQUEST_DAILY_VOLUME_SQL,
+    "student_request_hot_keys": requests.STUDENT_REQUEST_HOT_KEYS_SQL,
+    "request_redelivery_dedup": requests.REQUEST_REDELIVERY_DEDUP_SQL,
+    "out_of_order_changes": requests.OUT_OF_ORDER_CHANGES_SQL,
+    "actor_request_summary": requests.ACTOR_REQUEST_SUMMARY_SQL,
+    "admin_recent_actions": admin.ADMIN_RECENT_ACTIONS_SQL,
+    "admin_activity_daily": admin.ADMIN_ACTIVITY_DAILY_SQL,
+}

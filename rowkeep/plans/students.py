@@ -361,3 +361,28 @@ def student_rekey_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     outcome.select("seq", "op", "target_id", "id", "status").write.mode("overwrite").parquet(f"{out}/outcomes")
     copies = outcome.where(F.col("status") == "copied").select(*_FIELDS)
     return stored.unionByName(copies)
+
+
+# Reference SQL (DuckDB) for the jobs whose result plain SQL can state.
+
+STUDENT_ROSTER_LISTING_SQL = "SELECT id, first_name, last_name, dob FROM student_roster"
+
+STUDENT_DELETE_BATCH_SQL = """
+SELECT id, first_name, last_name, dob FROM student_roster
+WHERE id NOT IN (SELECT target_id FROM student_requests WHERE op = 'delete' AND target_id IS NOT NULL)
+"""
+
+STUDENT_RETRIEVE_BATCH_SQL = """
+WITH reads AS (SELECT DISTINCT seq, target_id FROM student_requests WHERE op = 'retrieve')
+SELECT r.seq, r.target_id AS id, CASE WHEN s.id IS NULL THEN 'not_found' ELSE 'found' END AS status,
+       s.first_name, s.last_name, s.dob
+FROM reads r LEFT JOIN student_roster s ON s.id = r.target_id
+"""
+
+STUDENT_ADMIN_PAGE_SQL = """
+SELECT row_number() OVER (ORDER BY id DESC) AS position, id,
+       'Student object (' || CAST(id AS VARCHAR) || ')' AS label, first_name, last_name, dob,
+       (SELECT count(*) FROM student_roster) AS total
+FROM student_roster ORDER BY id DESC LIMIT 100
+"""
+
