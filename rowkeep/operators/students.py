@@ -60,11 +60,12 @@ def validated_requests(requests: DataFrame, ops: tuple[str, ...]) -> DataFrame:
 
 def _rekeys(df: DataFrame) -> F.Column:
     """Update or patch whose valid body names a different key than the one addressed."""
-    return (
+    return F.coalesce(
         F.col("op").isin("update", "patch")
         & F.col("id").isNotNull()
         & F.col("target_id").isNotNull()
-        & (F.col("id") != F.col("target_id"))
+        & (F.col("id") != F.col("target_id")),
+        F.lit(False),
     )
 
 

@@ -96,7 +96,7 @@ def admin_log_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed = keyed.join(users.withColumn("_user_found", F.lit(True)), "user_id", "left").join(
         users.select(F.col("user_id").alias("_obj"), F.lit(True).alias("_obj_user_found")), "_obj", "left"
     )
-    to_students = (F.col("content_type") == STUDENT_TYPE) & F.col("_obj").isNotNull()
+    to_students = F.coalesce((F.col("content_type") == STUDENT_TYPE) & F.col("_obj").isNotNull(), F.lit(False))
     students = load(spark, base_dir, "student_roster").select(F.col("id").alias("_obj"), F.lit(True).alias("_student_found"))
     with_students = keyed.where(to_students).join(students, "_obj", "left").unionByName(
         keyed.where(~to_students).withColumn("_student_found", F.lit(None).cast("boolean"))
