@@ -127,18 +127,21 @@ def _sets(field: str) -> F.Column:
     return F.col("op").isin("stored", "create") | F.array_contains(F.col("set_fields"), field)
 
 
-def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CHUNKS) -> ChangeLog:
+def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CHUNKS, materialized: bool = False) -> ChangeLog:
     """Give every request its status, applying the log in seq order against ``roster``.
 
-    ``validated`` comes from validated_requests (read from a written table, so its
-    filters stay cheap). Statuses: create is invalid, duplicate or created; update and
+    ``validated`` comes from validated_requests. Unless ``materialized`` says it was
+    already read back from a written table, it is written first, so the filters
+    below read plain columns instead of re-running the body parse. Statuses: create is invalid, duplicate or created; update and
     patch are not_found, invalid, rekey_unsupported or updated; delete is not_found
     or deleted; retrieve rows get exists_before only.
     """
     key = F.when(F.col("op") == "create", F.col("id")).otherwise(F.col("target_id"))
     # The raw body is not needed past validation; leaving it out keeps the shuffled rows narrow.
     reqs = validated.drop("content_type", "payload").withColumn("key", key)
-    chunk = chunk_of("seq", order_bounds(validated, "seq"), n_chunks)
+    if not materialized:
+        reqs = outputs.materialize(validated.sparkSession, reqs, "student_requests_checked")
+    chunk = chunk_of("seq", order_bounds(reqs, "seq"), n_chunks)
 
     mark = F.when((F.col("op") == "create") & F.col("is_valid"), F.lit(True)).when(
         F.col("op") == "delete", F.lit(False)

@@ -39,7 +39,7 @@ def validated(spark: SparkSession, base_dir: str, ops_: tuple[str, ...] = CHANGE
 
 
 def change_log(spark: SparkSession, base_dir: str, ops_: tuple[str, ...] = CHANGE_OPS, before: dt.datetime | None = None) -> ops.ChangeLog:
-    return ops.classify(roster(spark, base_dir), validated(spark, base_dir, ops_, before))
+    return ops.classify(roster(spark, base_dir), validated(spark, base_dir, ops_, before), materialized=True)
 
 
 # Reads -------------------------------------------------------------------------------
@@ -144,7 +144,7 @@ def run_change_batch(spark: SparkSession, roster_df: DataFrame, validated_df: Da
 
     Returns the new roster read back (rows ordered by id inside each file).
     """
-    log = ops.classify(roster_df, validated_df)
+    log = ops.classify(roster_df, validated_df, materialized=True)
     outputs.write_parquet(log.outcomes(), f"{out_dir}/outcomes")
     written = spark.read.parquet(f"{out_dir}/outcomes")
     outputs.write_parquet(
