@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeep.llm import bpe, language, lines, nearest, sharding, warc
+from rowkeep.llm import bpe, contamination, language, lines, neardup, nearest, sharding, warc
 from rowkeep.sources.outputs import run_dir
 
 SHARDS = 8
@@ -61,3 +61,48 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from each document because others repeat them, and a digest of the rest."""
     left = lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_lines", "n_dropped", _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return neardup.near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return contamination.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+# Stages of the corpus pipeline: (spark, docs, folder) to the documents that stay.
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that are like no language learned from the labelled ones."""
+    found = language.identify(docs, language.fit(docs))
+    return found.where(~F.col("lang_rejected")).select(*docs.columns)
+
+
+def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop repeated lines, and documents of which nothing is left."""
+    left = lines.drop_repeated_lines(docs)
+    some = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    return left.where(some).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    groups = neardup.near_duplicates(docs).where("doc_id = group_id").select("doc_id").distinct()
+    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    found = contamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return found.where(F.size("leaks") == 0).select(*docs.columns)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The token ids of each document, little-endian 32-bit integers in a binary column."""
+    encoded = bpe.encode_texts(docs.select("doc_id", "text", "lang", "source"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")
