@@ -5,9 +5,10 @@ Each shingle sends a Poisson process of arrivals to the slots of a signature, at
 equal to its weight; the first arrival wins a slot. Once no later arrival can win, a
 document is done. Two signatures agree in a slot with the probability Jaccard similarity.
 
-Signatures that agree in all rows of a band meet in a bucket. Buckets are compared in
-blocks of bounded size, and large ones also through a hub, the member that agrees most
-with the others. Every candidate pair is verified on the shingle sets themselves.
+Signatures that agree in all rows of a band meet in a bucket. The members of a large
+bucket are first compared with its hub, the member that agrees most with the others.
+Then all buckets are compared in blocks of bounded size, without the pairs that a hub has
+already joined. Every candidate pair is verified on the shingle sets themselves.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted rows (bucket, block, doc_id, sketch) so that no block is cut in two."""
+    """Regroup sorted rows (bucket, block, doc_id, sketch, joined) so that no block is cut in two."""
     held: pa.Table | None = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -122,9 +123,9 @@ def _agreements(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 def _pairs_in_blocks(least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_blocks(batches):
-            docs = rows["doc_id"].to_numpy()
+            docs, joined = rows["doc_id"].to_numpy(), rows["joined"].to_numpy()
             for a, b, agree in _agreements(rows):
-                close = (agree >= least) & (docs[a] != docs[b])
+                close = (agree >= least) & (joined[a] != joined[b])
                 a_id, b_id = docs[a[close]], docs[b[close]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a_id, b_id)), pa.array(np.maximum(a_id, b_id))], names=["a", "b"])
 
@@ -147,7 +148,7 @@ def _hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal the members of each bucket (with its size ``n``) into blocks and bring blocks together."""
     block = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n") / BLOCK))
-    dealt = members.select("bucket", block.alias("block"), "doc_id", "sketch")
+    dealt = members.select(*members.drop("n").columns, block.alias("block"))
     return dealt.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
 
 
@@ -211,12 +212,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared = materialize(spark, _sized(buckets), "near-duplicates")
     members = shared.join(signed.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
 
-    least = similarity - ESTIMATE_SLACK
-    near = _in_blocks(members).mapInArrow(_pairs_in_blocks(least), "a long, b long")
-    pairs = near.union(_hub_pairs(members, least)).distinct()
     sets = signed.join(firsts, "doc_id", "left_semi").select("doc_id", "shingles").dropDuplicates(["doc_id"])
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set")), "b")
-    edges = both.select("a", "b", "a_set", "b_set").mapInArrow(_verified(similarity), "a long, b long")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct()
+        for side in ("a", "b"):
+            both = both.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+        found = both.select("a", "b", "a_set", "b_set").mapInArrow(_verified(similarity), "a long, b long")
+        return materialize(spark, found, "near-duplicates")
+
+    least = similarity - ESTIMATE_SLACK
+    to_hubs = verify(_hub_pairs(members, least))
+    joined = connected_components(to_hubs).withColumnRenamed("node", "doc_id")
+    members = members.join(joined, "doc_id", "left").withColumn("joined", F.coalesce("component", "doc_id")).drop("component")
+    edges = to_hubs.union(verify(_in_blocks(members).mapInArrow(_pairs_in_blocks(least), "a long, b long")))
 
     group = connected_components(edges).withColumnRenamed("node", "text_id")
     named = same.join(group, "text_id", "left").select("t1", "t2", F.coalesce("component", "text_id").alias("group_id"))
