@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeep.llm import bpe, contamination, language, lines, neardup, nearest, sharding, warc
+from rowkeep.llm import bpe, contamination, language, lines, neardup, nearest, passages, sharding, warc
 from rowkeep.sources.outputs import run_dir
 
 SHARDS = 8
@@ -22,6 +22,13 @@ def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 400 bytes that occur elsewhere too."""
+    left = passages.repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), _sha256(F.col("kept")).alias("kept_sha256"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's token ids and decoded text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
