@@ -95,8 +95,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     stretches = texts.mapInArrow(find, "doc_id long, first int, last int, anchor long, whole long")
-    # Most anchors occur once and are of no further interest.
-    stretches = materialize(spark, stretches, name)
+    # Most anchors occur once and are of no further interest. The stretches are found twice,
+    # since there are too many to write.
     shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     stretches = materialize(spark, stretches.join(shared, "anchor"), name)
     kinds = stretches.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
