@@ -16,7 +16,7 @@ def save_table(spark: SparkSession, table: DataFrame, spec: TableSpec, out_dir:
     """
     schema = spec.schema()
     written = outputs.write_and_read_back(spark, table, out_dir, schema, sort_by=spec.key)
-    outputs.check_read_back(written, schema, table.count())
+    outputs.check_read_back(spark, out_dir, schema, table.count())
     return written
 
 

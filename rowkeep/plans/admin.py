@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowkeep.functions.fields import strip_whitespace
+from rowkeep.session import configure
 from rowkeep.sources.bodies import strict_json
 from rowkeep.sources.tables import load, utc_day
 
@@ -78,6 +79,7 @@ def changed_fields(root: Column) -> Column:
 
 def admin_changed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many change entries name each field, per content type (null kept as a group)."""
+    configure(spark)
     log = _log(spark, base_dir).where(F.col("action_flag") == 2).select("id", "content_type", "change_message")
     parsed = log.withColumn("_msg", strict_json(F.col("change_message")))
     named = parsed.select("content_type", F.explode(changed_fields(F.col("_msg"))).alias("field"))

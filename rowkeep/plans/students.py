@@ -177,7 +177,7 @@ student_patch_batch.__doc__ = "The roster after only the patches: each sets just
 def student_delete_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rows not named by any delete request; deletes of missing keys change nothing."""
     deletes = requests(spark, base_dir).where((F.col("op") == "delete") & F.col("target_id").isNotNull())
-    return roster(spark, base_dir).join(deletes.select(F.col("target_id").alias("id")), "id", "left_anti")
+    return roster(spark, base_dir).join(deletes.select(F.col("target_id").alias("id")).distinct(), "id", "left_anti")
 
 
 def roster_as_of(spark: SparkSession, base_dir: str, at: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:

@@ -44,12 +44,17 @@ def _json_kind(variant_type: Column) -> Column:
     )
 
 
+# A number outside strings, behind all that precedes it since the last one.
+_JSON_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def _json_columns(payload: Column) -> dict[str, Column]:
     """Parse a JSON body once: the sentinel-wrapped variant and the map of raw value texts."""
     return {
         "_wrapped": F.try_parse_json(F.concat(F.lit("["), payload, F.lit('\n,"\\u0000end-of-body"]'))),
+        # Numbers are read as strings, which keeps their text as it was sent.
         # from_json keeps a repeated key twice; rebuilding the map keeps its last value.
-        "_raws": F.map_from_entries(F.map_entries(F.from_json(payload, "map<string,string>"))),
+        "_raws": F.map_from_entries(F.map_entries(F.from_json(F.regexp_replace(payload, _JSON_NUMBER, '$1"$2"'), "map<string,string>"))),
     }
 
 
@@ -114,7 +119,7 @@ def _form_fields(payload: Column) -> Column:
             form_decode(F.substring_index(p, "=", 1)).alias("key"),
             F.struct(
                 F.lit("string").alias("kind"),
-                F.when(F.instr(p, "=") > 0, form_decode(F.substring(p, F.instr(p, "=") + 1, 1 << 30)))
+                F.when(F.instr(p, "=") > 0, form_decode(F.substr(p, F.instr(p, "=") + 1)))
                 .otherwise(F.lit(""))
                 .alias("raw"),
                 F.lit(True).alias("exact"),

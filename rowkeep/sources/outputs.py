@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -50,15 +51,23 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str, schema: T
     return spark.read.schema(schema).parquet(path)
 
 
-def check_read_back(written: DataFrame, schema: T.StructType, expected_rows: int) -> None:
-    """Fail when a written table's schema or row count is not what was written."""
-    got = [(f.name, f.dataType) for f in written.schema.fields]
+def check_read_back(spark: SparkSession, path: str, schema: T.StructType, expected_rows: int) -> None:
+    """Fail when the files of a written table differ from its schema or from what was written.
+
+    The columns and types are those that the files themselves tell. Columns that the
+    schema declares as never null must hold no null.
+    """
+    files = spark.read.parquet(path)
+    got = [(f.name, f.dataType) for f in files.schema.fields]
     want = [(f.name, f.dataType) for f in schema.fields]
     if got != want:
         raise ValueError(f"read-back schema {got} differs from declared {want}")
-    n = written.count()
-    if n != expected_rows:
-        raise ValueError(f"read back {n} rows, wrote {expected_rows}")
+    never_null = [f.name for f in schema.fields if not f.nullable]
+    found = files.agg(F.count("*"), *[F.count_if(F.col(n).isNull()) for n in never_null]).first()
+    if found[0] != expected_rows:
+        raise ValueError(f"read back {found[0]} rows, wrote {expected_rows}")
+    if any(found[1:]):
+        raise ValueError(f"nulls in columns that never hold them: {[n for n, k in zip(never_null, found[1:]) if k]}")
 
 
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
