@@ -104,7 +104,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     equal = stretches.join(kinds.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"]).select("doc_id", "first", "last")
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    ends = kinds.join(several, "anchor").groupBy("one.doc_id").agg(F.collect_list(F.struct("one.first", "one.last", (F.col("copies") == 1).alias("open"))).alias("ends"))
+    ends = kinds.join(several, "anchor").groupBy("one.doc_id").agg(F.collect_list(F.struct("one.first", "one.last")).alias("ends"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +116,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                 where = pa.array(np.full(len(at), batch.column(0)[i].as_py(), np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), where, pa.array(at)], names=["window", "doc_id", "first"])
 
-    single = materialize(spark, texts.join(ends, "doc_id").mapInArrow(windows, "window long, doc_id long, first int"), name)
+    # Used twice and not written: both uses and the removal below read one shuffle of the texts.
+    single = texts.join(ends, "doc_id").mapInArrow(windows, "window long, doc_id long, first int")
     again = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     found = single.join(again, "window").select("doc_id", "first", F.col("first").alias("last"))
     covered = equal.union(found).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_covered"))
@@ -142,5 +143,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
             columns = [pa.array(left, pa.binary()), pa.array(np.diff(bounds)), pa.array(runs, kind)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=schema.names)
 
-    joined = kept.join(covered, "doc_id", "left").select(*[kept[c] for c in kept.columns], "_covered")
-    return joined.mapInArrow(remove, schema)
+    known = kept.where(F.col("doc_id").isNotNull())
+    joined = known.join(covered, "doc_id", "left").select(*[known[c] for c in kept.columns], "_covered")
+    unknown = kept.where(F.col("doc_id").isNull()).withColumn("_covered", F.lit(None).cast(covered.schema["_covered"].dataType))
+    return joined.union(unknown).mapInArrow(remove, schema)
