@@ -98,6 +98,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     # Most anchors occur once and are of no further interest. The stretches are found twice,
     # since there are too many to write.
     shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written, so that the join has a shuffle of its own, which Spark can split at a common anchor.
+    shared = materialize(spark, shared, name)
     stretches = materialize(spark, stretches.join(shared, "anchor"), name)
     kinds = stretches.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     kinds = materialize(spark, kinds, name)
