@@ -59,7 +59,7 @@ def validated_requests(requests: DataFrame, ops: tuple[str, ...]) -> DataFrame:
 
 
 def _rekeys(df: DataFrame) -> F.Column:
-    """Update or patch whose valid body names a different key than the one addressed."""
+    """Update or patch whose body names a usable key other than the one addressed."""
     return F.coalesce(
         F.col("op").isin("update", "patch")
         & F.col("id").isNotNull()
@@ -88,11 +88,6 @@ class ChangeLog:
         keyed = self.keyed.where(F.col("op").isin("create", "update", "patch", "delete")).select(*cols)
         return keyed.unionByName(self.keyless.select(*cols))
 
-    def retrieves(self) -> DataFrame:
-        return self.keyed.where(F.col("op") == "retrieve").unionByName(
-            self.keyless.where(F.col("op") == "retrieve"), allowMissingColumns=True
-        )
-
     def final_table(self) -> DataFrame:
         """The table after every request: one row per key that exists at the end."""
         ok = (F.col("op") == "stored") | F.col("status").isin(*SUCCESS)
@@ -162,7 +157,7 @@ def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CH
         F.lit(True).alias("mark"),
     )
     # A probe asks whether the key a re-keying body names exists at that request.
-    probes = reqs.where(_rekeys(reqs) & F.col("is_valid")).select(
+    probes = reqs.where(_rekeys(reqs)).select(
         "seq", F.col("id").alias("key"), F.lit("probe").alias("op"), F.lit(None).cast("boolean").alias("mark")
     )
     rows = keyed_reqs.unionByName(stored).unionByName(probes, allowMissingColumns=True)
@@ -174,8 +169,8 @@ def classify(roster: DataFrame, validated: DataFrame, n_chunks: int = DEFAULT_CH
 
     probed = carried.where(F.col("op") == "probe").select("seq", F.col("exists_before").alias("body_taken"))
     main = carried.where(F.col("op") != "probe")
-    rekey = main.where(_rekeys(main) & F.col("is_valid")).join(probed, "seq", "left")
-    main = main.where(~(_rekeys(main) & F.col("is_valid"))).withColumn("body_taken", F.lit(False)).unionByName(rekey)
+    rekey = main.where(_rekeys(main)).join(probed, "seq", "left")
+    main = main.where(~_rekeys(main)).withColumn("body_taken", F.lit(False)).unionByName(rekey)
 
     exists = F.col("exists_before")
     is_rekey = _rekeys(main)

@@ -26,16 +26,18 @@ def requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "student_requests")
 
 
-def validated(spark: SparkSession, base_dir: str, ops_: tuple[str, ...] = CHANGE_OPS, before: dt.datetime | None = None) -> DataFrame:
+def validated(spark: SparkSession, base_dir: str, ops_: tuple[str, ...] = CHANGE_OPS, before: dt.datetime | None = None, bodies: bool = False) -> DataFrame:
     """Distinct requests with the given ops, validated once and written to a run folder.
 
-    With ``before``, only requests received before that instant are kept.
+    With ``before``, only requests received before that instant are kept. The raw
+    bodies are left out unless ``bodies`` asks for them.
     """
     session.configure(spark)
     reqs = requests(spark, base_dir)
     if before is not None:
         reqs = reqs.where(F.col("received_at") < F.lit(before))
-    return outputs.materialize(spark, ops.validated_requests(reqs, ops_), "student_validated")
+    checked = ops.validated_requests(reqs, ops_)
+    return outputs.materialize(spark, checked if bodies else checked.drop("content_type", "payload"), "student_validated")
 
 
 def change_log(spark: SparkSession, base_dir: str, ops_: tuple[str, ...] = CHANGE_OPS, before: dt.datetime | None = None) -> ops.ChangeLog:
@@ -107,7 +109,7 @@ def validation_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid create, update and patch requests with their raw columns and errors, written aside."""
-    v = validated(spark, base_dir, BODY_OPS)
+    v = validated(spark, base_dir, BODY_OPS, bodies=True)
     bad = v.where(~F.col("is_valid")).select(
         "seq", "received_at", "op", "target_id", "content_type", "payload", "errors"
     )
@@ -332,8 +334,7 @@ def rekey_outcomes(stored: DataFrame, validated_df: DataFrame) -> DataFrame:
     row with the request's set fields laid over it.
     """
     reqs = validated_df.where(
-        F.col("op").isin("update", "patch") & F.col("id").isNotNull() & F.col("target_id").isNotNull()
-        & (F.col("id") != F.col("target_id"))
+        F.col("op").isin("update", "patch") & F.col("id").isNotNull() & ~F.col("id").eqNullSafe(F.col("target_id"))
     )
     source = stored.select(F.col("id").alias("target_id"), F.struct(*_VALUES).alias("src"))
     taken = stored.select("id", F.lit(True).alias("new_taken"))
@@ -358,8 +359,8 @@ def student_rekey_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = roster(spark, base_dir)
     outcome = rekey_outcomes(stored, validated(spark, base_dir, ("update", "patch")))
     out = outputs.run_dir(spark, "student_rekey_batch")
-    outcome.select("seq", "op", "target_id", "id", "status").write.mode("overwrite").parquet(f"{out}/outcomes")
-    copies = outcome.where(F.col("status") == "copied").select(*_FIELDS)
+    outcome.write.mode("overwrite").parquet(f"{out}/outcomes")
+    copies = spark.read.parquet(f"{out}/outcomes").where(F.col("status") == "copied").select(*_FIELDS)
     return stored.unionByName(copies)
 
 

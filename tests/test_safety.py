@@ -1,5 +1,7 @@
 """Failures that must be seen: unreadable progress, late requests, and tables that are not as declared."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
@@ -29,6 +31,22 @@ def test_late_requests_are_set_aside_and_a_lost_manifest_is_an_error(spark, data
         lost.process(_posts(spark, [(14, -9, "fourth")]), 2)
 
 
+def test_hourly_counts_take_requests_that_first_arrive_days_late(spark, tmp_path):
+    schema, landing = SCHEMAS["student_requests"], str(tmp_path / "landing")
+    now, days_ago = dt.datetime(2026, 3, 9, 12, 5, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 2, 7, 5, tzinfo=dt.timezone.utc)
+
+    def arrive(*requests):
+        rows = [(seq, at, at, None, "delete", 1, None, None) for seq, at in requests]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(schema).parquet(landing)
+        streams.start_hourly_counts(source, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+
+    arrive((5, now), (5, now), (6, now))
+    arrive((3, days_ago), (6, now), (7, now))
+    got = {r["window_start"].astimezone(dt.timezone.utc): r["n_requests"] for r in streams.latest_hourly_counts(spark, str(tmp_path / "out")).collect()}
+    assert got == {now.replace(minute=0): 3, days_ago.replace(minute=0): 1}
+
+
 def test_read_back_sees_wrong_types_and_nulls(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.LongType(), False), T.StructField("name", T.StringType())])
     good, typed, nulls = (str(tmp_path / n) for n in ("good", "typed", "nulls"))

@@ -5,6 +5,7 @@ import datetime as dt
 import service_model as M
 from rowkeep.operators import books as book_ops
 from rowkeep.operators import students as student_ops
+from rowkeep.plans.students import rekey_outcomes
 from rowkeep.specs import BOOKS, STUDENTS
 
 JSON = "application/json"
@@ -64,6 +65,23 @@ def test_student_write_cases(spark):
     assert table == {1: ("Al", "Lee", None), 3: ("Di", None, None)}
 
 
+def test_a_taken_key_is_reported_beside_other_errors(spark):
+    bodies = [("update", 1, '{"id": 2}'), ("update", 1, '{"id": 5}'), ("patch", 9, '{"id": 2, "dob": "x"}')]
+    df = spark.createDataFrame([(i, T0, None, None, op, target, JSON, body) for i, (op, target, body) in enumerate(bodies)], REQ_SCHEMA)
+    log = student_ops.classify(_roster(spark), student_ops.validated_requests(df, ("update", "patch")))
+    got = {r["seq"]: (r["status"], [tuple(e) for e in r["errors"]]) for r in log.outcomes().collect()}
+    assert got[0] == ("invalid", [("first_name", "required"), ("id", "unique")])
+    assert got[1] == ("invalid", [("first_name", "required")])
+    assert got[2][0] == "not_found"
+
+
+def test_rekey_statuses(spark):
+    bodies = [(1, 5), (2, 5), (None, 6), (9, 7), (1, 2), (1, 1)]
+    df = spark.createDataFrame([(i, T0, None, None, "patch", target, JSON, f'{{"id": {new}}}') for i, (target, new) in enumerate(bodies)], REQ_SCHEMA)
+    found = rekey_outcomes(_roster(spark), student_ops.validated_requests(df, ("patch",)))
+    assert {r["seq"]: r["status"] for r in found.collect()} == {0: "copied", 1: "duplicate", 2: "not_found", 3: "not_found", 4: "duplicate"}
+
+
 def test_book_write_cases(spark):
     catalog = spark.createDataFrame([(1, "Dune", "Herbert")], BOOKS.schema())
     posts = [
