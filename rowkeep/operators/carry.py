@@ -53,19 +53,23 @@ def carry_last(df: DataFrame, key: str, order: str, chunk: Column, values: list[
 
     Earlier means a smaller ``order`` value; ``order`` must be unique within a key.
     To carry a value that may legitimately be null, pass a struct wrapping it and
-    leave the struct null on rows that do not set it. With how='max', the result is
-    instead the largest value among the earlier rows (a running maximum).
+    leave the struct null on rows that do not set it. With how='max' or 'sum', the
+    result is instead the largest value among the earlier rows, or their total (0 if
+    there are none).
     """
-    if how not in ("last", "max"):
+    if how not in ("last", "max", "sum"):
         raise ValueError(f"unknown carry {how!r}")
+    total = F.max if how == "max" else F.sum
 
     def scan(c: str) -> Column:
-        return F.last(c, ignorenulls=True) if how == "last" else F.max(c)
+        return F.last(c, ignorenulls=True) if how == "last" else total(c)
 
     def summarise(v: str) -> Column:
-        return F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))) if how == "last" else F.max(v)
+        return F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))) if how == "last" else total(v)
 
     def combine(a: Column, b: Column) -> Column:
+        if how == "sum":
+            return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
         return F.coalesce(a, b) if how == "last" else F.greatest(a, b)
 
     df = df.withColumn("_chunk", chunk)

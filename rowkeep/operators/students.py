@@ -92,7 +92,7 @@ class ChangeLog:
         """The table after every request: one row per key that exists at the end."""
         ok = (F.col("op") == "stored") | F.col("status").isin(*SUCCESS)
         latest = {
-            f: F.max_by(F.col(f), F.when(ok & _sets(f), F.col("seq"))).alias(f) for f in VALUE_FIELDS
+            f: F.max_by(F.col(f), F.when(ok & sets(f), F.col("seq"))).alias(f) for f in VALUE_FIELDS
         }
         final = self.keyed.groupBy("key").agg(
             F.max_by(F.col("op"), F.when(ok, F.col("seq"))).alias("_last_op"), *latest.values()
@@ -101,23 +101,27 @@ class ChangeLog:
             F.col("key").alias("id"), *VALUE_FIELDS
         )
 
-    def with_values_before(self) -> DataFrame:
+    def with_values_before(self, writers: bool = False) -> DataFrame:
         """``keyed`` plus ``<field>_before``: the key's values just before each row.
 
+        With ``writers``, also ``<field>_writer``: seq and received_at of the row that
+        wrote that value (received_at is null for a stored row).
+
         A second carry over the successful writes; used for change history and for
         reads answered in order.
         """
         ok = (F.col("op") == "stored") | F.col("status").isin("created", "updated")
         staged = self.keyed.withColumns(
-            {f"_v_{f}": F.when(ok & _sets(f), F.struct(F.col(f).alias("v"))) for f in VALUE_FIELDS}
+            {f"_v_{f}": F.when(ok & sets(f), F.struct(F.col(f).alias("v"), *(["seq", "received_at"] if writers else []))) for f in VALUE_FIELDS}
         )
         carried = carry_last(staged, "key", "seq", self.chunk, [f"_v_{f}" for f in VALUE_FIELDS])
-        return carried.withColumns(
-            {f"{f}_before": F.col(f"_v_{f}_before.v") for f in VALUE_FIELDS}
-        ).drop(*[f"_v_{f}" for f in VALUE_FIELDS], *[f"_v_{f}_before" for f in VALUE_FIELDS])
+        added = {f"{f}_before": F.col(f"_v_{f}_before.v") for f in VALUE_FIELDS}
+        if writers:
+            added |= {f"{f}_writer": F.col(f"_v_{f}_before").dropFields("v") for f in VALUE_FIELDS}
+        return carried.withColumns(added).drop(*[f"_v_{f}" for f in VALUE_FIELDS], *[f"_v_{f}_before" for f in VALUE_FIELDS])
 
 
-def _sets(field: str) -> F.Column:
+def sets(field: str) -> F.Column:
     """Whether a row writes ``field``: stored rows and creates set all fields, others their set_fields."""
     return F.col("op").isin("stored", "create") | F.array_contains(F.col("set_fields"), field)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeep import session
+from rowkeep.functions.fields import WHITESPACE, strip_whitespace
 from rowkeep.operators import books as ops
 from rowkeep.operators.validate import error_rows
 from rowkeep.sources import outputs
@@ -35,6 +36,24 @@ def book_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.validated_submissions(load(spark, base_dir, "book_posts"))
 
 
+def book_post_validation_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every failing field of every invalid submission, with the key it was meant for."""
+    return error_rows(book_request_validation(spark, base_dir), ["seq", "id"])
+
+
+def book_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Books stored under more than one key: same title and author but for case and white space.
+
+    group_id is the smallest key among them. Groups are an aggregate joined back to the
+    books, so a title that very many books share is spread over many tasks.
+    """
+    books = load(spark, base_dir, "book_catalog").select(*BOOKS.names)
+    plain = [F.regexp_replace(strip_whitespace(F.lower(c)), f"[{WHITESPACE}]+", " ").alias(f"_{c}") for c in ("title", "authour")]
+    books = books.select("*", *plain)
+    groups = books.groupBy("_title", "_authour").agg(F.min("id").alias("group_id"), F.count("*").alias("n_books"))
+    return books.join(groups.where("n_books > 1"), ["_title", "_authour"]).select(*BOOKS.names, "group_id", "n_books")
+
+
 def book_post_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per submission: created, duplicate or invalid, with its error count."""
     validated = _validated(spark, base_dir)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowkeep import session
 from rowkeep.operators import students as ops
+from rowkeep.operators.carry import carry_last
 from rowkeep.operators.validate import error_rows
 from rowkeep.sources import outputs
 from rowkeep.sources.tables import BODY_OPS, CHANGE_OPS, distinct_requests, load, utc_day
@@ -239,12 +240,15 @@ def roster_size_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _alters(field: str) -> Column:
+    """Whether an update or patch gives a field another value than it had."""
+    return F.array_contains("set_fields", field) & ~F.col(field).eqNullSafe(F.col(f"{field}_before"))
+
+
 def student_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each successful add, change and delete, with the names of the fields a change altered."""
     rows = change_log(spark, base_dir).with_values_before().where(F.col("status").isin(*ops.SUCCESS))
-    differs = [
-        F.when(F.array_contains("set_fields", f) & ~F.col(f).eqNullSafe(F.col(f"{f}_before")), F.lit(f)) for f in _VALUES
-    ]
+    differs = [F.when(_alters(f), F.lit(f)) for f in _VALUES]
     return rows.select(
         "seq", "ts", "actor", F.col("key").alias("id"),
         F.when(F.col("status") == "created", "added").when(F.col("status") == "deleted", "deleted").otherwise("changed").alias("action"),
@@ -252,6 +256,73 @@ def student_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def student_field_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of arrival and field, how many successful changes altered the field."""
+    rows = change_log(spark, base_dir).with_values_before().where(F.col("status") == "updated")
+    altered = F.array_compact(F.array(*[F.when(_alters(f), F.lit(f)) for f in _VALUES]))
+    named = rows.select(utc_day("received_at").alias("day"), F.explode(altered).alias("field"))
+    return named.groupBy("day", "field").agg(F.count("*").alias("n_changes"))
+
+
+def student_lost_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes that overwrote a value which arrived after they were sent.
+
+    Their sender cannot have seen that value. One row per request and field, with the
+    request that had written the lost value. Stored values that no request has written
+    since cannot be lost this way.
+    """
+    rows = change_log(spark, base_dir).with_values_before(writers=True).where(F.col("status") == "updated")
+    lost = [
+        F.when(
+            _alters(f) & (F.col(f"{f}_writer.received_at") > F.col("ts")),
+            F.struct(
+                F.lit(f).alias("field"),
+                F.col("key").alias("id"),
+                F.col(f"{f}_writer.seq").alias("lost_seq"),
+                F.col(f"{f}_before").cast("string").alias("lost_value"),
+                F.col(f).cast("string").alias("new_value"),
+            ),
+        )
+        for f in _VALUES
+    ]
+    return rows.select("seq", F.inline(F.array_compact(F.array(*lost))))
+
+
+def student_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every student row, with the requests that began and ended it.
+
+    A version begins with a stored row, a create, or a change that alters a value, and
+    ends with the key's next version or its deletion. Each of these events closes the
+    version before it, which two ordered carries bring to it, so a student with very many
+    changes is spread over many tasks. The versions still in force are an aggregate.
+    """
+    log = change_log(spark, base_dir)
+    rows = log.with_values_before()
+    altered = F.array_contains(F.array(*[F.coalesce(_alters(f), F.lit(False)) for f in _VALUES]), True)
+    begins = (F.col("op") == "stored") | (F.col("status") == "created") | ((F.col("status") == "updated") & altered)
+    values = [F.when(ops.sets(f), F.col(f)).otherwise(F.col(f"{f}_before")).alias(f) for f in _VALUES]
+    stored = F.col("op") == "stored"
+    event = F.struct(*values, F.when(~stored, F.col("seq")).alias("from_seq"), F.col("received_at").alias("valid_from"))
+    events = rows.select(
+        "key", "seq", "received_at", F.coalesce(begins, F.lit(False)).cast("long").alias("begins"), event.alias("version"), "status"
+    ).where((F.col("begins") == 1) | (F.col("status") == "deleted"))
+    events = outputs.materialize(spark, events, "student_versions")
+
+    # A deletion carries on an empty version, so that a later create closes nothing.
+    marked = events.withColumn("open", F.struct(F.when(F.col("begins") == 1, F.col("version")).alias("version"))).drop("version")
+    closing = carry_last(marked, "key", "seq", log.chunk, ["open"])
+    closing = carry_last(closing, "key", "seq", log.chunk, ["begins"], how="sum")
+    closed = closing.select(
+        "key", F.col("begins_before").alias("number"), F.col("open_before.version").alias("version"), F.col("seq").alias("to_seq"), F.col("received_at").alias("valid_to")
+    )
+    current = marked.groupBy("key").agg(F.sum("begins").alias("number"), F.max_by("open", "seq")["version"].alias("version"))
+    versions = closed.unionByName(current, allowMissingColumns=True).where(F.col("version").isNotNull())
+    return versions.select(
+        F.col("key").alias("id"), F.col("number").alias("version"), *[F.col(f"version.{f}").alias(f) for f in _VALUES],
+        "version.from_seq", "to_seq", "version.valid_from", "valid_to",
+    )
+
+
 def student_recent_actions_by_actor(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Each signed-in actor's ten most recent successful changes (largest seq first).
 
