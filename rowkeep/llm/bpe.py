@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from rowkeep.llm.words import small_batches
 
 # Pieces of text remembered between batches by each worker, about 350 bytes each.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 600_000
 
 # White space to Python, but not to the tokenizers' patterns.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -70,8 +70,8 @@ class WordEncoder:
             body = token.removesuffix(self.end)
             if len(body) > TAIL:
                 self.longer.setdefault(body[-TAIL:] + token[len(body) :], set()).add(len(body))
-        self.endings = lru_cache(1 << 16)(self._endings)
-        self.stays_apart = lru_cache(1 << 17)(self._stays_apart)
+        self.endings = lru_cache(1 << 18)(self._endings)
+        self.stays_apart = lru_cache(1 << 19)(self._stays_apart)
 
     def _stays_apart(self, left: int, right: int) -> bool:
         """Whether two tokens side by side are never merged across their border.
@@ -183,11 +183,9 @@ class TextEncoder:
     def encode_batch(self, texts: list[str | None]) -> tuple[list[bytes], list[str]]:
         """Token ids as little-endian 32-bit integers, and the decoded text, for each text."""
         split = [self.split(t) if t else [] for t in texts]
-        wanted = set().union(*split)
         if len(self.pieces) > CACHED_PIECES:
-            # What this batch needs again is common; most of the others came once.
-            self.pieces = {p: self.pieces[p] for p in wanted if p in self.pieces}
-        self.learn(wanted)
+            self.pieces.clear()
+        self.learn(set().union(*split))
         ids, decoded = [], []
         for pieces in split:
             known = [found for found in map(self.pieces.__getitem__, pieces) if found[0]]
