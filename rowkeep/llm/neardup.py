@@ -7,8 +7,10 @@ document is done. Two signatures agree in a slot with the probability Jaccard si
 
 Signatures that agree in all rows of a band meet in a bucket. The members of a large
 bucket are first compared with its hub, the member that agrees most with the others.
-Then all buckets are compared in blocks of bounded size, without the pairs that a hub has
-already joined. Every candidate pair is verified on the shingle sets themselves.
+Large buckets that this leaves in several parts are gathered into families, and there every
+two members of different parts are compared, in pairs of blocks on separate tasks. Members of
+small buckets are compared with one another, without the pairs that a hub has already joined.
+Every link is decided on the shingle sets themselves.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from rowkeep.sources.outputs import materialize
 SIMILARITY = 0.8
 SLOTS = 128
 ROWS_PER_BAND = 5
-# Members of a bucket that are compared with one another.
+# Largest bucket whose members are compared with one another at once.
 BLOCK = 16
+# Members of a family in one block; a task compares two blocks.
+FAMILY_BLOCK = 512
+# Shingles counted at once in a pair of blocks.
+SHINGLES_AT_ONCE = 4096
 # Estimates stray; pairs this far below the similarity asked for are still verified.
 ESTIMATE_SLACK = 0.15
 
@@ -192,6 +198,77 @@ def _verified(least: float) -> Callable:
     return run
 
 
+def _similar(sets: list[np.ndarray], least: float) -> np.ndarray:
+    """A square matrix that tells which sets have at least the given Jaccard similarity."""
+    sizes = np.array([len(s) for s in sets])
+    _, at, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What one set alone holds is in no intersection.
+    shared = holders[at] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(holders > 1) - 1)[at[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLES_AT_ONCE):
+        a, b = np.searchsorted(column, [first, first + SHINGLES_AT_ONCE])
+        held = np.zeros((len(sets), int(column[b - 1]) + 1 - first), np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        both += held @ held.T
+    return both >= least * (sizes[:, None] + sizes - both.astype(float)) - 1e-9
+
+
+def _forest(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that join what the matrix joins, one for each node but the first of a tree."""
+    left = np.ones(len(linked), bool)
+    for root in range(len(linked)):
+        edge = np.array([root] if left[root] else [], int)
+        left[edge] = False
+        while len(edge):
+            reached = np.flatnonzero(left & linked[edge].any(axis=0))
+            yield edge[linked[np.ix_(edge, reached)].argmax(axis=0)], reached
+            left[reached] = False
+            edge = reached
+
+
+def _links_in_families(least: float) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_blocks(batches):
+            bucket, block = rows["bucket"].to_numpy(), rows["block"].to_numpy()
+            new = np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])) + 1
+            for start, end in zip([0, *new], [*new, len(rows)]):
+                docs = rows["doc_id"].slice(start, end - start).to_numpy()
+                sets = [np.frombuffer(s.as_buffer(), "<u4") for s in rows["shingles"].slice(start, end - start)]
+                for a, b in _forest(_similar(sets, least)):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(docs[a], docs[b])), pa.array(np.maximum(docs[a], docs[b]))], names=["a", "b"])
+
+    return run
+
+
+def _family_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links between the members of large buckets that are not yet joined into one part.
+
+    Buckets of different bands that share members form one family, so that two members meet
+    once and not in every band. The largest part of a family is not compared with itself.
+    """
+    spark = members.sparkSession
+    large = members.where(F.col("n") > BLOCK).select("bucket", "doc_id", "joined")
+    parted = large.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.min("joined").alias("low"), F.max("joined").alias("high")).where("low <> high")
+    families = connected_components(large.join(parted, "bucket").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    rows = families.select(F.col("node").alias("doc_id"), F.col("component").alias("bucket")).join(large.select("doc_id", "joined").distinct(), "doc_id")
+    rows = materialize(spark, rows, "near-duplicates")
+    parts = rows.groupBy("bucket", "joined").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("bucket").agg(F.max_by("joined", F.struct("n", "joined")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"))
+    # Blocks of the largest part come first, then those of the others.
+    n_main, n_other = F.ceil(F.col("n_main") / FAMILY_BLOCK), F.ceil((F.col("n") - F.col("n_main")) / FAMILY_BLOCK)
+    dealt = rows.join(sizes, "bucket").select("bucket", "doc_id", (F.col("joined") == F.col("main")).alias("in_main"), n_main.alias("n_main"), (n_main + n_other).alias("n"))
+    place = F.xxhash64("doc_id")
+    own = F.when(F.col("in_main"), F.pmod(place, "n_main")).otherwise(F.col("n_main") + F.pmod(place, F.col("n") - F.col("n_main")))
+    others = F.sequence(F.when(F.col("in_main"), F.col("n_main")).otherwise(F.lit(0).cast("long")), F.col("n") - 1)
+    met = dealt.withColumn("own", own).join(sets, "doc_id").select("bucket", "doc_id", "shingles", "n", "own", F.explode(others).alias("other")).where("own <> other")
+    pairs = met.select("bucket", (F.least("own", "other") * F.col("n") + F.greatest("own", "other")).alias("block"), "doc_id", "shingles")
+    blocks = pairs.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return materialize(spark, blocks.mapInArrow(_links_in_families(least), "a long, b long"), "near-duplicates")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id) for every document; a group is named by its smallest doc_id.
 
@@ -225,7 +302,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     to_hubs = verify(_hub_pairs(members, least))
     joined = connected_components(to_hubs).withColumnRenamed("node", "doc_id")
     members = members.join(joined, "doc_id", "left").withColumn("joined", F.coalesce("component", "doc_id")).drop("component")
-    edges = to_hubs.union(verify(_in_blocks(members).mapInArrow(_pairs_in_blocks(least), "a long, b long")))
+    in_small = verify(_in_blocks(members.where(F.col("n") <= BLOCK)).mapInArrow(_pairs_in_blocks(least), "a long, b long"))
+    edges = to_hubs.union(_family_links(members, sets, similarity)).union(in_small)
 
     group = connected_components(edges).withColumnRenamed("node", "text_id")
     named = same.join(group, "text_id", "left").select("t1", "t2", F.coalesce("component", "text_id").alias("group_id"))

@@ -67,6 +67,29 @@ def test_a_large_group_joined_by_its_original(spark, edited):
     assert read(near_duplicates(documents(spark, texts))) == brute(dict(enumerate(texts)))
 
 
+def test_a_large_family_without_its_original(spark):
+    """Made-up variants of a text that is not among them: few of them are near one another."""
+    rng = np.random.default_rng(5)
+    n, length = 2000, 150
+    texts, kept = [], np.ones((n, length - 4), np.float32)
+    for i in range(n):
+        own = [f"w{k}" for k in range(length)]
+        for at in rng.choice(length, 3, replace=False):
+            own[at] = f"x{i}y{at}"
+            kept[i, max(0, at - 4) : at + 1] = 0
+        texts.append(" ".join(own))
+    both = kept @ kept.T
+    near = both >= 0.8 * (2 * (length - 4) - both) - 1e-9
+    want = np.arange(n)
+    while True:
+        lower = np.where(near, want, n).min(axis=1)
+        if (lower == want).all():
+            break
+        want = lower
+    assert 1 < len(set(want.tolist())) < n
+    assert read(near_duplicates(documents(spark, texts))) == dict(enumerate(want.tolist()))
+
+
 def test_odd_texts(spark):
     texts = [None, "", "!!!", "???", "!!!", "one", "ONE!", "one two", "x " * 20_000, "x " * 30_000]
     got = read(near_duplicates(clashing(documents(spark, texts), "bucket", "group_id")))
