@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash, banding and verification.
 
-A document is its set of five-word shingles, weighted by how often each occurs (damped).
-Each shingle sends a Poisson process of arrivals to the slots of a signature, at a rate
-equal to its weight; the first arrival wins a slot. Once no later arrival can win, a
-document is done. Two signatures agree in a slot with the probability Jaccard similarity.
+A document is its set of five-word shingles; how often one occurs in it does not count.
+Each shingle sends a Poisson process of arrivals to the slots of a signature, all at the
+same rate; the first arrival wins a slot. Once no later arrival can win, a document is
+done. Two signatures agree in a slot with the probability Jaccard similarity.
 
 Signatures that agree in all rows of a band meet in a bucket. The members of a large
 bucket are first compared with its hub, the member that agrees most with the others.
@@ -74,9 +74,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((hashes, owner))
             hashes, owner = hashes[order], owner[order]
             new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])[: len(hashes)])
-            weights = 1 + np.log(np.diff(np.concatenate([new, [len(hashes)]])))
             hashes, owner = hashes[new], owner[new]
-            signed = signatures(hashes, weights, owner, texts)
+            signed = signatures(hashes, np.ones(len(hashes)), owner, texts)
             keys = np.zeros((texts, bands), np.uint64) + np.arange(bands, dtype=np.uint64)
             for row in range(ROWS_PER_BAND):
                 keys = mix(keys * _STEP + signed[:, row * bands : (row + 1) * bands])

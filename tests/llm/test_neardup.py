@@ -97,6 +97,16 @@ def test_odd_texts(spark):
     assert near_duplicates(documents(spark, ["x"]).where("false")).count() == 0
 
 
+def test_a_passage_repeated_in_one_of_two_texts(spark):
+    """Made-up pairs that are near by their sets of shingles, but not if repeats counted."""
+    texts = []
+    for i in range(20):
+        shared = " ".join(f"w{i}k{k}" for k in range(304))
+        passage = " ".join(f"p{i}k{k}" for k in range(56))
+        texts += [shared, " ".join([shared] + [passage] * 20)]
+    assert read(near_duplicates(documents(spark, texts))) == brute(dict(enumerate(texts))) == {i: i - i % 2 for i in range(40)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     ids = rng.integers(1, 1 << 62, 300, dtype=np.uint64)
