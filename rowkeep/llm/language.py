@@ -69,17 +69,20 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = TEXTS_PER_LANGUAGE, centroids: int = CENTROIDS_PER_LANGUAGE) -> Centroids:
     """Learn centroids from labelled texts; rows without text or language are left out.
 
-    About ``per_language`` texts of each language are drawn by a hash of the text. Their
-    vectors, not the texts, are gathered.
+    About ``per_language`` different texts of each language, and at least one, are drawn by
+    a hash of the text. Their vectors, not the texts, are gathered.
     """
     small_batches(labelled.sparkSession)
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
+    place = F.xxhash64("text")
+    draw = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)
+    different = known.select("lang", place.alias("place"), draw.alias("draw")).distinct()
+    # The text drawn first is always in, so that no language is without one.
+    shares = {r["lang"]: max(per_language / r["n"], r["first"]) for r in different.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("first")).collect()}
+    if not shares:
         raise ValueError("no labelled text to learn a language from")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang_, n in counts.items() for x in (lang_, min(1.0, per_language / n))]), F.col("lang"))
-    drawn = known.where(draw < share).dropDuplicates(["text"])
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
+    drawn = known.where(draw <= share).dropDuplicates(["lang", "text"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +94,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
     raw = np.array([np.frombuffer(v, np.float16) for _, v in rows], np.float32)
     weights = np.log((1 + len(raw)) / (1 + (raw > 0).sum(axis=0))).astype(np.float32) + 1
     unit = _normalised(raw * weights)
-    found = [(lang_, centre) for lang_ in sorted(counts) if (names == lang_).any() for centre in _cluster(unit[names == lang_], centroids)]
+    found = [(lang_, centre) for lang_ in sorted(shares) for centre in _cluster(unit[names == lang_], centroids)]
     return Centroids([lang_ for lang_, _ in found], np.array([c for _, c in found], np.float32), weights)
 
 

@@ -22,3 +22,13 @@ def test_odd_texts(spark, data_root):
     assert [got[i]["lang_pred"] == "und" for i in range(6)] == [True, True, True, False, False, False]
     assert [got[i]["lang_rejected"] for i in (0, 1, 2, 5)] == [True] * 4
     assert language.identify(documents(spark, ["x"]).where("false"), model).count() == 0
+
+
+def test_a_language_of_many_copies_is_learned(spark):
+    """Made-up labels: nearly all rows of one language are copies, and one has no text of its own."""
+    copies = spark.range(200_000).select(F.lit("zzz yyy xxx").alias("text"), F.lit("copied").alias("lang"))
+    rows = [(f"qqq{i} www{i} vvv", "copied") for i in range(300)] + [(f"the house {i}", "plain") for i in range(50)] + [("the house 1", "shared")]
+    model = language.fit(copies.union(spark.createDataFrame(rows, "text string, lang string")))
+    assert set(model.languages) == {"copied", "plain", "shared"}
+    got = language.identify(documents(spark, ["qqq www vvv", "zzz yyy xxx"]), model).collect()
+    assert [(r["lang_pred"], r["lang_rejected"]) for r in got] == [("copied", False)] * 2
