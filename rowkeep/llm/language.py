@@ -3,7 +3,7 @@
 A text is a vector of byte-trigram counts over its lower-cased letters, damped, weighted
 by inverse document frequency and normalised. Each language has several centroids, found
 by clustering labelled texts. The nearest centroid by cosine gives the language; a text
-too far from all of them is rejected.
+too far from all of them is rejected, unless it is too short to tell.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ TEXTS_PER_LANGUAGE = 400
 CENTROIDS_PER_LANGUAGE = 3
 # Cosine to the nearest centroid below which a text is rejected.
 LEAST_SIMILARITY = 0.1
+# Of fewer trigrams, even plain words of a known language can lie below that.
+LEAST_TRIGRAMS = 40
 
 # ASCII letters stay; other ASCII bytes separate words; parts of non-ASCII letters stay.
 _KEEP = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
@@ -103,7 +105,8 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text", least_simila
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. So is
     ``lang_rejected`` true where the nearest centroid is less similar than asked for;
-    ``lang_pred`` still names it. Existing columns of those names are replaced.
+    ``lang_pred`` still names it. A text with letters but under LEAST_TRIGRAMS trigrams is
+    never rejected. Existing columns of those names are replaced.
     """
     small_batches(docs.sparkSession)
     kept = docs.drop("lang_pred", "lang_score", "lang_rejected")
@@ -115,11 +118,13 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text", least_simila
         names = np.array([*languages, UNKNOWN], object)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
-            similar = _normalised(trigram_counts(column) * weights) @ centres.T
+            counts = trigram_counts(column)
+            similar = _normalised(counts * weights) @ centres.T
+            enough = np.rint(np.expm1(counts).sum(axis=1)) >= LEAST_TRIGRAMS
             letters = np.asarray(pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False))
             best = np.where(letters, similar.argmax(axis=1), len(languages))
             score = np.where(letters, similar.max(axis=1), 0).astype(float).clip(0, 1)
-            out = [pa.array(names[best], pa.string()), pa.array(score), pa.array(score < least_similarity)]
+            out = [pa.array(names[best], pa.string()), pa.array(score), pa.array(~letters | (enough & (score < least_similarity)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *out], names=[*batch.schema.names, *[f.name for f in added]])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *added]))

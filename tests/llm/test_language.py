@@ -32,3 +32,11 @@ def test_a_language_of_many_copies_is_learned(spark):
     assert set(model.languages) == {"copied", "plain", "shared"}
     got = language.identify(documents(spark, ["qqq www vvv", "zzz yyy xxx"]), model).collect()
     assert [(r["lang_pred"], r["lang_rejected"]) for r in got] == [("copied", False)] * 2
+
+
+def test_short_texts_with_letters_are_kept(spark, data_root):
+    model = language.fit(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")))
+    # Made up: documents of one short word, and one without letters.
+    texts = ["A.", "De.", "Ereaea.", "Thlyntsh.", "7."]
+    got = {r["doc_id"]: r["lang_rejected"] for r in language.identify(documents(spark, texts), model).collect()}
+    assert got == {0: False, 1: False, 2: False, 3: False, 4: True}
