@@ -98,9 +98,13 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Of fully repeated rows one stays. Rows with a null doc_id are in no group and all stay.
+    """
     groups = neardup.near_duplicates(docs).where("doc_id = group_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    firsts = docs.join(groups, "doc_id", "left_semi").select(*docs.columns).distinct()
+    return firsts.union(docs.where(F.col("doc_id").isNull()))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
