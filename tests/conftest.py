@@ -3,7 +3,6 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
@@ -35,12 +34,3 @@ def data_root() -> Path:
 def tables(request, data_root) -> str:
     """A folder of tables: the smallest scale, and the copy with nulls, repeats and odd rows."""
     return str(data_root / request.param)
-
-
-def rows(folder: str, sql: str) -> list[tuple]:
-    """Run DuckDB SQL over the folder's tables, registered as views under their names."""
-    con = duckdb.connect()
-    for p in Path(folder).glob("*.parquet"):
-        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    con.execute("SET TimeZone='UTC'")
-    return con.execute(sql).fetchall()

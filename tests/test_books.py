@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import rows
+from duck import rows
 
 import service_model as M
 from rowkeep.plans import books as B

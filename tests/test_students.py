@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import rows
+from duck import rows
 
 import service_model as M
 from rowkeep.plans import students as S

@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import rows
+from duck import rows
 
 import service_model as M
 from rowkeep.plans import books
