@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeep.llm import bpe, contamination, language, lines, neardup, nearest, passages, sharding, warc
+from rowkeep.llm import bpe, contamination, language, lines, neardup, nearest, passages, quality, sharding, warc, whitening
 from rowkeep.sources.outputs import run_dir
 
 SHARDS = 8
@@ -81,6 +81,29 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every vector, in units of 1/1024."""
+    scaled = F.transform("embedding", lambda c: c.cast("double") * 1024)
+    # What 64 bits do not hold counts as not finite.
+    whole = F.transform(scaled, lambda c: F.when(F.abs(c) < 2.0**62, F.floor(c) + 100_000))
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whole.alias("vector"))
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model)
+    error = whitening.identity_error(found, len(model.components))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    each = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).cast("double").alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are worth keeping, by their own text and by what their source repeats."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    return quality.judge(docs, host="source").drop("text", "source")
+
+
 # Stages of the corpus pipeline: (spark, docs, folder) to the documents that stay.
 
 
