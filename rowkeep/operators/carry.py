@@ -5,57 +5,63 @@ change log in order. A plain ``last(x, ignorenulls) OVER (PARTITION BY key ORDER
 seq)`` puts every row of a key into one task, so a key holding a third of the log
 would hold a third of the job. Here the scan runs in two levels instead:
 
-1. rows are cut into (key, chunk) groups, where a chunk is a fixed range of the
-   order column, and each group is scanned on its own;
+1. rows are cut into (key, chunk) groups, where a chunk is a range of the order
+   column, and each group is scanned on its own;
 2. each group's last non-null value is summarised (an aggregate that combines
-   map-side), the summaries of a key are scanned in chunk order (at most
-   ``n_chunks`` rows per key), and the carry-in is joined back to its group.
+   map-side), the summaries of a key are scanned in chunk order (at most one row per
+   chunk and key), and the carry-in is joined back to its group.
 
-A group holds at most one chunk's worth of one key's rows, and the number of chunks
-bounds the second-level window, however large the data grows.
+Chunks hold about equally many rows, however uneven the order column is, and a longer
+log has more of them. A log of one chunk needs only the first level.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNKS = 1024
-
+ROWS_PER_CHUNK = 200_000
+MOST_CHUNKS = 4096
 
-def order_bounds(df: DataFrame, order: str) -> tuple[int, int]:
-    """The smallest and largest value of the order column: one small aggregate, two numbers back."""
-    row = df.agg(F.min(order), F.max(order)).first()
-    lo = 0 if row[0] is None else int(row[0])
-    hi = lo if row[1] is None else int(row[1])
-    return lo, hi
 
+def order_cuts(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> list[int]:
+    """Ascending values of the order column that cut it into chunks of about equally many rows.
 
-def chunk_of(order: str, bounds: tuple[int, int], n_chunks: int = DEFAULT_CHUNKS) -> Column:
-    """seq_chunk with known bounds."""
-    return seq_chunk(F.col(order), F.lit(bounds[0]), F.lit(bounds[1]), n_chunks)
+    One aggregate over the order column: its row count and its approximate quantiles.
+    There are at most MOST_CHUNKS chunks; beyond that they grow with the table.
+    """
+    shares = [i / MOST_CHUNKS for i in range(1, MOST_CHUNKS)]
+    rows, cuts = df.agg(F.count(order), F.percentile_approx(order, shares, 4 * MOST_CHUNKS)).first()
+    chunks = min(MOST_CHUNKS, math.ceil(rows / rows_per_chunk))
+    return sorted({int(cuts[i * MOST_CHUNKS // chunks - 1]) for i in range(1, chunks)})
 
 
-def seq_chunk(order: Column, lo: Column, hi: Column, n_chunks: int = DEFAULT_CHUNKS) -> Column:
-    """Chunk number of an order value within [lo, hi], cut into ``n_chunks`` equal ranges.
+def chunk_of(order: str, cuts: list[int]) -> Column:
+    """How many cuts are at or below a row's order value.
 
-    Values below ``lo`` (such as stored rows that sort before every request) fall
-    into chunk -1.
+    The cuts are searched in groups: first the group by its last cut, then within it.
     """
-    width = F.greatest(F.lit(1).cast("decimal(38,0)"), F.ceil((hi.cast("decimal(38,0)") - lo + 1) / n_chunks))
-    return F.when(order < lo, F.lit(-1).cast("long")).otherwise(
-        F.floor((order.cast("decimal(38,0)") - lo) / width).cast("long")
-    )
+    size = max(1, math.isqrt(len(cuts)))
+    groups = [cuts[i : i + size] for i in range(0, len(cuts), size)]
 
+    def passed(values: Column) -> Column:
+        return F.size(F.filter(values, lambda cut: cut <= F.col(order)))
 
-def carry_last(df: DataFrame, key: str, order: str, chunk: Column, values: list[str], how: str = "last") -> DataFrame:
+    full = passed(F.array(*[F.lit(g[-1]).cast("long") for g in groups]))
+    inside = F.get(F.array(*[F.array(*[F.lit(c).cast("long") for c in g]) for g in groups]), full)
+    return full * size + F.when(full < len(groups), passed(inside)).otherwise(0)
+
+
+def carry_last(df: DataFrame, key: str, order: str, cuts: list[int], values: list[str], how: str = "last") -> DataFrame:
     """Add ``<v>_before`` for each column v: its last non-null value among earlier rows of the key.
 
     Earlier means a smaller ``order`` value; ``order`` must be unique within a key.
-    To carry a value that may legitimately be null, pass a struct wrapping it and
-    leave the struct null on rows that do not set it. With how='max' or 'sum', the
-    result is instead the largest value among the earlier rows, or their total (0 if
-    there are none).
+    ``cuts`` comes from ``order_cuts``. To carry a value that may legitimately be null,
+    pass a struct wrapping it and leave the struct null on rows that do not set it. With
+    how='max' or 'sum', the result is instead the largest value among the earlier rows, or
+    their total (0 if there are none).
     """
     if how not in ("last", "max", "sum"):
         raise ValueError(f"unknown carry {how!r}")
@@ -72,7 +78,12 @@ def carry_last(df: DataFrame, key: str, order: str, chunk: Column, values: list[
             return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
         return F.coalesce(a, b) if how == "last" else F.greatest(a, b)
 
-    df = df.withColumn("_chunk", chunk)
+    if not cuts:
+        earlier = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        found = {v: scan(v).over(earlier) for v in values}
+        return df.withColumns({f"{v}_before": F.coalesce(c, F.lit(0)) if how == "sum" else c for v, c in found.items()})
+
+    df = df.withColumn("_chunk", chunk_of(order, cuts))
     within = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumns({f"_local_{v}": scan(v).over(within) for v in values})
     summary = df.groupBy(key, "_chunk").agg(*[summarise(v).alias(f"_last_{v}") for v in values])

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowkeep import session
-from rowkeep.operators import students as ops
+from rowkeep.operators import changes as ops
+from rowkeep.operators import copies
 from rowkeep.operators.carry import carry_last
 from rowkeep.operators.validate import error_rows
 from rowkeep.sources import outputs
@@ -16,7 +17,7 @@ from rowkeep.sources.tables import BODY_OPS, CHANGE_OPS, distinct_requests, load
 from rowkeep.specs import STUDENTS
 
 _FIELDS = STUDENTS.names
-_VALUES = ops.VALUE_FIELDS
+_VALUES = [f.name for f in STUDENTS.value_fields]
 
 
 def roster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def validated(spark: SparkSession, base_dir: str, ops_: tuple[str, ...] = CHANGE
     reqs = requests(spark, base_dir)
     if before is not None:
         reqs = reqs.where(F.col("received_at") < F.lit(before))
-    checked = ops.validated_requests(reqs, ops_)
+    checked = ops.validated_requests(reqs, ops_, STUDENTS)
     return outputs.materialize(spark, checked if bodies else checked.drop("content_type", "payload"), "student_validated")
 
 
 def change_log(spark: SparkSession, base_dir: str, ops_: tuple[str, ...] = CHANGE_OPS, before: dt.datetime | None = None) -> ops.ChangeLog:
-    return ops.classify(roster(spark, base_dir), validated(spark, base_dir, ops_, before), materialized=True)
+    return ops.classify(roster(spark, base_dir), validated(spark, base_dir, ops_, before), STUDENTS, materialized=True)
 
 
 # Reads -------------------------------------------------------------------------------
@@ -93,7 +94,7 @@ def student_admin_page(spark: SparkSession, base_dir: str, page: int = 1) -> Dat
 def student_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct create, update or patch body checked against the student rules."""
     session.configure(spark)
-    v = ops.validated_requests(requests(spark, base_dir), BODY_OPS)
+    v = ops.validated_requests(requests(spark, base_dir), BODY_OPS, STUDENTS)
     return v.select("seq", "op", *_FIELDS, "set_fields", "is_valid", "errors")
 
 
@@ -142,24 +143,41 @@ def request_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return student_request_outcomes(spark, base_dir).groupBy("op", "status").agg(F.count("*").alias("n_requests"))
 
 
-def run_change_batch(spark: SparkSession, roster_df: DataFrame, validated_df: DataFrame, out_dir: str) -> DataFrame:
-    """Apply a validated change log and write ``outcomes``, ``errors`` and ``roster`` under ``out_dir``.
+def student_change_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The roster after the whole change log, written with outcomes and an error report."""
+    session.configure(spark)
+    return ops.apply_changes(roster(spark, base_dir), requests(spark, base_dir), STUDENTS, outputs.run_dir(spark, "student_change_batch"))
+
+
+def _with_key_changes(spark: SparkSession, base_dir: str) -> tuple[ops.ChangeLog, DataFrame]:
+    """The change log with key changes allowed, and the rows it leads to with their lineage, written."""
+    log = ops.classify(roster(spark, base_dir), validated(spark, base_dir), STUDENTS, key_changes=True, materialized=True)
+    return log, outputs.materialize(spark, copies.lineage(log), "student_lineage")
+
+
+def student_change_batch_with_rekeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The roster after the whole change log, in which a changed key copies the row to the new key.
 
-    Returns the new roster read back (rows ordered by id inside each file).
+    Every request sees the copies made before it, as the service would have it. Outcomes
+    and an error report are written beside the new roster.
     """
-    log = ops.classify(roster_df, validated_df, materialized=True)
-    outputs.write_parquet(log.outcomes(), f"{out_dir}/outcomes")
-    written = spark.read.parquet(f"{out_dir}/outcomes")
-    outputs.write_parquet(
-        error_rows(written.where(F.col("status") == "invalid"), ["seq", "op", "id"]), f"{out_dir}/errors"
-    )
-    return outputs.write_and_read_back(spark, log.final_table(), f"{out_dir}/roster", STUDENTS.schema(), sort_by="id")
+    log, rows = _with_key_changes(spark, base_dir)
+    return ops.write_results(log, rows.select(*_FIELDS), outputs.run_dir(spark, "student_change_batch_with_rekeys"))
 
 
-def student_change_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The roster after the whole change log, written with outcomes and an error report."""
-    out = outputs.run_dir(spark, "student_change_batch")
-    return run_change_batch(spark, roster(spark, base_dir), validated(spark, base_dir), out)
+def student_copy_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students who exist under several keys, because a changed key leaves the old row behind.
+
+    One row per such key: the student's first key and the request that created it (null if
+    stored), how many copies lie between, the request that made this copy, and how many
+    rows the student has now.
+    """
+    _, rows = _with_key_changes(spark, base_dir)
+    rows = rows.select("id", "origin", "generation", "copied_seq")
+    families = rows.groupBy("origin").agg(F.count("*").alias("n_students")).where(F.col("n_students") > 1)
+    return rows.join(families, "origin").select(
+        "id", F.col("origin.key").alias("origin_id"), F.col("origin.seq").alias("origin_seq"), "generation", "copied_seq", "n_students"
+    )
 
 
 def _batch_of(op: str):
@@ -310,8 +328,8 @@ def student_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
     # A deletion carries on an empty version, so that a later create closes nothing.
     marked = events.withColumn("open", F.struct(F.when(F.col("begins") == 1, F.col("version")).alias("version"))).drop("version")
-    closing = carry_last(marked, "key", "seq", log.chunk, ["open"])
-    closing = carry_last(closing, "key", "seq", log.chunk, ["begins"], how="sum")
+    closing = carry_last(marked, "key", "seq", log.cuts, ["open"])
+    closing = carry_last(closing, "key", "seq", log.cuts, ["begins"], how="sum")
     closed = closing.select(
         "key", F.col("begins_before").alias("number"), F.col("open_before.version").alias("version"), F.col("seq").alias("to_seq"), F.col("received_at").alias("valid_to")
     )

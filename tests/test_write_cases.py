@@ -4,7 +4,7 @@ import datetime as dt
 
 import service_model as M
 from rowkeep.operators import books as book_ops
-from rowkeep.operators import students as student_ops
+from rowkeep.operators import changes as change_ops
 from rowkeep.plans.students import rekey_outcomes
 from rowkeep.specs import BOOKS, STUDENTS
 
@@ -22,8 +22,8 @@ def _apply(spark, requests):
     """requests: (op, target_id, payload) in order. Returns ({seq: status}, final table)."""
     rows = [(i + 1, T0 + dt.timedelta(seconds=i), None, None, op, target, JSON if payload is not None else None, payload) for i, (op, target, payload) in enumerate(requests)]
     df = spark.createDataFrame(rows, REQ_SCHEMA)
-    validated = student_ops.validated_requests(df, ("create", "update", "patch", "delete"))
-    log = student_ops.classify(_roster(spark), validated)
+    validated = change_ops.validated_requests(df, ("create", "update", "patch", "delete"), STUDENTS)
+    log = change_ops.classify(_roster(spark), validated, STUDENTS)
     statuses = {r["seq"]: r["status"] for r in log.outcomes().collect()}
     table = {r["id"]: (r["first_name"], r["last_name"], r["dob"]) for r in log.final_table().collect()}
     model_table, model_out, _, _ = M.apply_students(
@@ -68,7 +68,7 @@ def test_student_write_cases(spark):
 def test_a_taken_key_is_reported_beside_other_errors(spark):
     bodies = [("update", 1, '{"id": 2}'), ("update", 1, '{"id": 5}'), ("patch", 9, '{"id": 2, "dob": "x"}')]
     df = spark.createDataFrame([(i, T0, None, None, op, target, JSON, body) for i, (op, target, body) in enumerate(bodies)], REQ_SCHEMA)
-    log = student_ops.classify(_roster(spark), student_ops.validated_requests(df, ("update", "patch")))
+    log = change_ops.classify(_roster(spark), change_ops.validated_requests(df, ("update", "patch"), STUDENTS), STUDENTS)
     got = {r["seq"]: (r["status"], [tuple(e) for e in r["errors"]]) for r in log.outcomes().collect()}
     assert got[0] == ("invalid", [("first_name", "required"), ("id", "unique")])
     assert got[1] == ("invalid", [("first_name", "required")])
@@ -78,7 +78,7 @@ def test_a_taken_key_is_reported_beside_other_errors(spark):
 def test_rekey_statuses(spark):
     bodies = [(1, 5), (2, 5), (None, 6), (9, 7), (1, 2), (1, 1)]
     df = spark.createDataFrame([(i, T0, None, None, "patch", target, JSON, f'{{"id": {new}}}') for i, (target, new) in enumerate(bodies)], REQ_SCHEMA)
-    found = rekey_outcomes(_roster(spark), student_ops.validated_requests(df, ("patch",)))
+    found = rekey_outcomes(_roster(spark), change_ops.validated_requests(df, ("patch",), STUDENTS))
     assert {r["seq"]: r["status"] for r in found.collect()} == {0: "copied", 1: "duplicate", 2: "not_found", 3: "not_found", 4: "duplicate"}
 
 
