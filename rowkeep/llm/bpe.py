@@ -17,7 +17,9 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -25,11 +27,10 @@ from tokenizers import Tokenizer
 
 from rowkeep.llm.words import small_batches
 
-# Pieces of text remembered between batches by each worker, about 350 bytes each.
-CACHED_PIECES = 600_000
+# Each worker remembers the words of earlier batches, about 200 bytes each. When there are
+# this many, they make room for new ones, but those met again in the meantime stay.
+CACHED_WORDS = 200_000
 
-# White space to Python, but not to the tokenizers' patterns.
-SEPARATORS = regex.compile("[\x1c-\x1f]")
 # Scripts in which letters were added to Unicode lately; left to the tokenizer library.
 NEWER_LETTERS = regex.compile("[^\x00-\u052f\u1e00-\u1fff\u2010-\u2064\u20a0-\u20bf\u2190-\u23ff\u2500-\u2bff\u3000-\u30ff\u4e00-\u9fef\uac00-\ud7a3\U0001f300-\U0001f64f]")
 
@@ -48,6 +49,7 @@ def byte_letters() -> list[str]:
 TAIL = 4
 
 LETTERS = dict(enumerate(byte_letters()))
+BYTES = {ord(letter): chr(byte) for byte, letter in LETTERS.items()}
 
 
 class WordEncoder:
@@ -137,8 +139,7 @@ class WordEncoder:
 class TextEncoder:
     """Encodes and decodes texts with a tokenizer file's content.
 
-    No token reaches across white space, so the pieces between white space are encoded
-    once and remembered.
+    No token reaches beyond a word, so words are encoded once and remembered.
     """
 
     def __init__(self, spec: str):
@@ -148,50 +149,50 @@ class TextEncoder:
             raise ValueError("only vocabularies with word-end marks and all bytes are supported")
         split = next(p for p in parsed["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.special = {t["content"]: struct.pack("<I", t["id"]) for t in parsed["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.library = Tokenizer.from_str(spec)
-        self.pieces: dict[str, tuple[bytes, str]] = {}
+        texts = self.encoder.tokens | {t["id"]: t["content"] for t in parsed["added_tokens"]}
+        self.texts = pa.array([texts.get(i, "") for i in range(max(texts) + 1)])
+        self.known: dict[str, bytes] = dict(self.special)
+        self.earlier: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
-        """The pieces of a text between white space; special tokens are pieces of their own."""
+        """The words of a text; special tokens are words of their own."""
         if any(mark in text for mark in self.special):
-            return [p for part in self.marks.split(text) for p in ([part] if part in self.special else self.split(part))]
-        return text.split() if not SEPARATORS.search(text) else regex.split(r"\s+", text.strip(" "))
-
-    def spell(self, piece: str) -> list[str]:
-        """The words of a piece in the vocabulary's letters."""
-        if piece.isascii() and piece.isprintable():
-            return self.words.findall(piece.lower())
-        if NEWER_LETTERS.search(piece):  # Unicode versions differ on these
-            return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(piece))]
+            return [w for part in self.marks.split(text) for w in ([part] if part in self.special else self.split(part))]
+        if text.isascii():
+            return self.words.findall(text.lower())
+        if NEWER_LETTERS.search(text):  # Unicode versions differ on these
+            spelled = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+            return [w.translate(BYTES).encode("latin-1").decode() for w, _ in spelled]
         # Lower case goes letter by letter, so that a final sigma stays plain.
-        words = self.words.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
-        return [w.encode().decode("latin-1").translate(LETTERS) for w in words]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode new pieces by one walk over the trie of their words."""
-        new = {p: self.spell(p) for p in pieces if p not in self.pieces and p not in self.special}
-        ids = dict(self.encoder.encode({w for words in new.values() for w in words}))
-        texts = self.encoder.tokens
-        for piece, words in new.items():
-            tokens = [i for w in words for i in ids[w]]
-            self.pieces[piece] = struct.pack(f"<{len(tokens)}I", *tokens), " ".join([texts[i] for i in tokens])
-        for mark, token in self.special.items():
-            self.pieces[mark] = struct.pack("<I", token), mark
-
-    def encode_batch(self, texts: list[str | None]) -> tuple[list[bytes], list[str]]:
-        """Token ids as little-endian 32-bit integers, and the decoded text, for each text."""
+        return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words by one walk over their trie."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.earlier = dict(self.special), self.known
+        new = {}
+        for word in words - self.known.keys():
+            if found := self.earlier.get(word):
+                self.known[word] = found
+            else:  # in the vocabulary's letters
+                new[word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(LETTERS)] = word
+        for spelled, tokens in self.encoder.encode(new):
+            self.known[new[spelled]] = struct.pack(f"<{len(tokens)}I", *tokens)
+
+    def encode_batch(self, texts: list[str | None]) -> list[bytes]:
+        """The token ids of each text as little-endian 32-bit integers."""
         split = [self.split(t) if t else [] for t in texts]
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
         self.learn(set().union(*split))
-        ids, decoded = [], []
-        for pieces in split:
-            known = [found for found in map(self.pieces.__getitem__, pieces) if found[0]]
-            ids.append(b"".join([x for x, _ in known]))
-            decoded.append(" ".join([x for _, x in known]))
-        return ids, decoded
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def decode_batch(self, ids: list[bytes]) -> pa.Array:
+        """The texts of each list of tokens, a space between them."""
+        bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+        tokens = self.texts.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), " ")
 
 
 @lru_cache(2)
@@ -199,8 +200,8 @@ def _encoder(spec: str) -> TextEncoder:
     return TextEncoder(spec)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """Encode every whole text and decode it again.
+def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decode: bool = True) -> DataFrame:
+    """Encode every whole text and, unless told not to, decode it again.
 
     Adds ``token_ids`` (binary, little-endian unsigned 32-bit integers), ``n_tokens`` and
     ``decoded`` (the tokens' texts, a space between them). They replace columns of those
@@ -209,17 +210,20 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     The file is read where the job is started; executors get its content.
     """
     spark = docs.sparkSession
-    small_batches(spark)
+    small_batches(spark, 1024)  # words of more texts share more of the trie
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = spark.sparkContext.broadcast(f.read())
     kept = docs.drop("token_ids", "n_tokens", "decoded")
-    schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()), T.StructField("decoded", T.StringType())])
+    added = [T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()), T.StructField("decoded", T.StringType())]
+    schema = T.StructType([*kept.schema.fields, *added[: 3 if decode else 2]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
         for batch in batches:
-            ids, decoded = encoder.encode_batch(batch.column(batch.schema.get_field_index(text)).to_pylist())
-            added = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(decoded, pa.string())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "token_ids", "n_tokens", "decoded"])
+            ids = encoder.encode_batch(batch.column(batch.schema.get_field_index(text)).to_pylist())
+            found = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+            if decode:
+                found.append(encoder.decode_batch(ids))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=schema.names)
 
     return kept.mapInArrow(run, schema)

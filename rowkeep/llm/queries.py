@@ -138,5 +138,5 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, little-endian 32-bit integers in a binary column."""
-    encoded = bpe.encode_texts(docs.select("doc_id", "text", "lang", "source"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encoded = bpe.encode_texts(docs.select("doc_id", "text", "lang", "source"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), decode=False)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")

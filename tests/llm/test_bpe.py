@@ -41,7 +41,8 @@ def test_every_letter_as_the_tokenizer_library_does(library):
     with open(PATH, encoding="utf-8") as f:
         encoder = TextEncoder(f.read())
     texts = [f"a{chr(c)}b {chr(c)}1{chr(c)}É" for c in range(0, 0x110000, 7) if not 0xD800 <= c < 0xE000]
-    check(texts, *encoder.encode_batch(texts), library)
+    ids = encoder.encode_batch(texts)
+    check(texts, ids, encoder.decode_batch(ids).to_pylist(), library)
 
 
 def test_odd_texts_and_clashing_columns(spark, library):
@@ -51,6 +52,17 @@ def test_odd_texts_and_clashing_columns(spark, library):
     assert encode_texts(documents(spark, ["x"]).where("false"), PATH).count() == 0
 
 
+def test_words_make_room_for_others(library, monkeypatch):
+    monkeypatch.setattr("rowkeep.llm.bpe.CACHED_WORDS", 20)
+    with open(PATH, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    for i in range(30):
+        texts = [f"again <|endoftext|> w{i}x wörd{'abcdefghij'[i % 10]} {' '.join(chr(97 + (i + k) % 26) * 3 for k in range(9))}"]
+        ids = encoder.encode_batch(texts)
+        check(texts, ids, encoder.decode_batch(ids).to_pylist(), library)
+        assert len(encoder.known) < 50
+
+
 def test_documents(spark, tables, library):
     got = encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), PATH).collect()
     check([r["text"] for r in got], [bytes(r["token_ids"]) for r in got], [r["decoded"] for r in got], library)
