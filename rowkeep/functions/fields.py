@@ -1,6 +1,6 @@
 """Per-field rules as Column expressions.
 
-Every check takes a parsed field, a struct<kind, raw, exact> (null when the field
+Every check takes a parsed field, a struct<kind, raw> (null when the field
 is absent), and returns a struct<value, codes>: the typed value when the field
 passes, and the list of failing rule codes (empty when it passes). Everything here
 is a built-in expression, so it runs inside whole-stage code generation.
@@ -14,14 +14,12 @@ from pyspark.sql import types as T
 
 from rowkeep.specs import FieldSpec
 
-# A parsed body field: the JSON kind (string, number, boolean, null, array, object),
-# its raw text, and whether a number's value is exact (false for exponent notation
-# or numbers too long for a decimal).
+# A parsed body field: the JSON kind (string, number, boolean, null, array, object)
+# and its raw text as it was sent.
 FIELD_TYPE = T.StructType(
     [
         T.StructField("kind", T.StringType()),
         T.StructField("raw", T.StringType()),
-        T.StructField("exact", T.BooleanType()),
     ]
 )
 
@@ -94,7 +92,7 @@ def check_text(field: Column, spec: FieldSpec) -> Column:
 
 
 def check_int(field: Column, spec: FieldSpec) -> Column:
-    """Integer rule: a string or exact number holding an integer that fits 64 bits.
+    """Integer rule: a string or number whose text is an integer that fits 64 bits.
 
     Whitespace is stripped first; a sign, leading zeros and an all-zero fraction
     are allowed. JSON null gives 'null' unless the field is nullable; anything else
@@ -102,8 +100,7 @@ def check_int(field: Column, spec: FieldSpec) -> Column:
     """
     kind, raw = field["kind"], field["raw"]
     digits = F.regexp_extract(strip_whitespace(raw), _INTEGER, 1)
-    textual = (kind == "string") | ((kind == "number") & field["exact"])
-    value = F.when(textual & (digits != ""), digits.try_cast("bigint"))
+    value = F.when(kind.isin("string", "number") & (digits != ""), digits.try_cast("bigint"))
     codes = (
         F.when(kind == "null", _empty_codes() if spec.nullable else F.array(F.lit("null")))
         .when(value.isNull(), F.array(F.lit("invalid")))

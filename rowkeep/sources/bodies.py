@@ -4,7 +4,7 @@ Each request keeps one row. parse_bodies adds:
 
 - ``body_format``: 'form' for application/x-www-form-urlencoded, else 'json';
 - ``body_error``: 'parse_error' or 'not_an_object' for a bad JSON body, else null;
-- ``fields``: map<name, struct<kind, raw, exact>>, the body's top-level fields.
+- ``fields``: map<name, struct<kind, raw>>, the body's top-level fields.
 
 JSON kinds are told apart with Spark's VARIANT type (absent is a missing key, JSON
 null has the VOID type, and strings, numbers and booleans keep their types), and the
@@ -88,7 +88,6 @@ def _json_parts(wrapped: Column, raws: Column) -> tuple[Column, Column]:
         lambda _, vt, raw: F.struct(
             _json_kind(vt).alias("kind"),
             F.when(_json_kind(vt).isin("string", "number", "boolean"), raw).alias("raw"),
-            (~vt.isin("DOUBLE", "FLOAT")).alias("exact"),
         ),
     )
     return body_error, F.when(body_error.isNull(), fields)
@@ -122,7 +121,6 @@ def _form_fields(payload: Column) -> Column:
                 F.when(F.instr(p, "=") > 0, form_decode(F.substr(p, F.instr(p, "=") + 1)))
                 .otherwise(F.lit(""))
                 .alias("raw"),
-                F.lit(True).alias("exact"),
             ).alias("value"),
         ),
     )

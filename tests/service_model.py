@@ -27,7 +27,7 @@ def _reject(_):
 
 
 def parse_json_body(payload):
-    """(error, fields) where fields maps name -> (kind, raw, exact)."""
+    """(error, fields) where fields maps name -> (kind, raw)."""
     try:
         value = json.loads(
             payload,
@@ -43,19 +43,17 @@ def parse_json_body(payload):
     fields = {}
     for k, v in value.items():
         if v is None:
-            fields[k] = ("null", None, True)
+            fields[k] = ("null", None)
         elif isinstance(v, bool):
-            fields[k] = ("boolean", "true" if v else "false", True)
+            fields[k] = ("boolean", "true" if v else "false")
         elif isinstance(v, str):
-            fields[k] = ("string", v, True)
+            fields[k] = ("string", v)
         elif isinstance(v, Num):
-            digits = re.sub(r"[^0-9]", "", v.text.split("e")[0].split("E")[0])
-            exact = not re.search("[eE]", v.text) and len(digits.lstrip("0")) <= 38
-            fields[k] = ("number", v.text, exact)
+            fields[k] = ("number", v.text)
         elif isinstance(v, list):
-            fields[k] = ("array", None, True)
+            fields[k] = ("array", None)
         else:
-            fields[k] = ("object", None, True)
+            fields[k] = ("object", None)
     return None, fields
 
 
@@ -69,7 +67,7 @@ def parse_form_body(payload):
         if piece == "":
             continue
         name, eq, value = piece.partition("=")
-        fields[form_decode(name)] = ("string", form_decode(value) if eq else "", True)
+        fields[form_decode(name)] = ("string", form_decode(value) if eq else "")
     return None, fields
 
 
@@ -92,7 +90,7 @@ def strip(s):
 
 
 def check_text(f, max_length=None, nullable=False, allow_blank=False):
-    kind, raw, _ = f
+    kind, raw = f
     if kind == "null":
         return (None, []) if nullable else (None, ["null"])
     if kind in ("boolean", "array", "object"):
@@ -109,10 +107,10 @@ def check_text(f, max_length=None, nullable=False, allow_blank=False):
 
 
 def check_int(f):
-    kind, raw, exact = f
+    kind, raw = f
     if kind == "null":
         return None, ["null"]
-    if kind == "string" or (kind == "number" and exact):
+    if kind in ("string", "number"):
         m = INTEGER.match(strip(raw))
         if m:
             v = int(m.group(1))
@@ -122,7 +120,7 @@ def check_int(f):
 
 
 def check_date(f, form):
-    kind, raw, _ = f
+    kind, raw = f
     if kind == "null" or (form and raw == ""):
         return None, []
     if kind == "string":

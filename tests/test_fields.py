@@ -14,7 +14,7 @@ FORM = "application/x-www-form-urlencoded"
 ID_CASES = [
     ("7", 7, []), ("7.0", 7, []), ('"7"', 7, []), ('" 7 "', 7, []), ('"+7"', 7, []), ('"007"', 7, []),
     ('"7.0"', 7, []), ('"7."', 7, []), ("0", 0, []), ("-1", -1, []), ("3000000000", 3000000000, []),
-    ("7.5", None, ["invalid"]), ('"1e3"', None, ["invalid"]), ("1e3", None, ["invalid"]),
+    ("7." + "0" * 40, 7, []), ("0." + "0" * 40 + "1", None, ["invalid"]), ("7.5", None, ["invalid"]), ('"1e3"', None, ["invalid"]), ("1e3", None, ["invalid"]),
     ('"0x10"', None, ["invalid"]), ('"abc"', None, ["invalid"]), ('""', None, ["invalid"]),
     ("true", None, ["invalid"]), ("[7]", None, ["invalid"]), ('"1_000"', None, ["invalid"]),
     ("9223372036854775808", None, ["invalid"]), ("9223372036854775807", 9223372036854775807, []),
