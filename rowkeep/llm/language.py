@@ -25,10 +25,11 @@ DIMENSIONS = 4096
 # The classifier is fitted on about this many labelled texts of each language.
 TEXTS_PER_LANGUAGE = 400
 CENTROIDS_PER_LANGUAGE = 3
-# Cosine to the nearest centroid below which a text is rejected.
+# Cosine to the nearest centroid below which a long text is rejected.
 LEAST_SIMILARITY = 0.1
-# Of fewer trigrams, even plain words of a known language can lie below that.
-LEAST_TRIGRAMS = 40
+# A text has few of its language's trigrams if it has few at all, so the limit starts at
+# nothing and reaches half of that at so many trigrams.
+HALF_LIMIT_TRIGRAMS = 40
 
 # ASCII letters stay; other ASCII bytes separate words; parts of non-ASCII letters stay.
 _KEEP = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
@@ -72,7 +73,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
     """Learn centroids from labelled texts; rows without text or language are left out.
 
     About ``per_language`` different texts of each language, and at least one, are drawn by
-    a hash of the text. Their vectors, not the texts, are gathered.
+    a hash of the text. Their vectors, not the texts, are gathered. Without labelled texts the
+    model knows no language.
     """
     small_batches(labelled.sparkSession)
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
@@ -82,7 +84,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
     # The text drawn first is always in, so that no language is without one.
     shares = {r["lang"]: max(per_language / r["n"], r["first"]) for r in different.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("first")).collect()}
     if not shares:
-        raise ValueError("no labelled text to learn a language from")
+        return Centroids([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32))
     share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
     drawn = known.where(draw <= share).dropDuplicates(["lang", "text"])
 
@@ -105,8 +107,9 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text", least_simila
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. So is
     ``lang_rejected`` true where the nearest centroid is less similar than asked for;
-    ``lang_pred`` still names it. A text with letters but under LEAST_TRIGRAMS trigrams is
-    never rejected. Existing columns of those names are replaced.
+    ``lang_pred`` still names it. Less is asked of shorter texts. A model without languages
+    says ``und`` with score 0 of every text and rejects only those without a letter. Existing
+    columns of those names are replaced.
     """
     small_batches(docs.sparkSession)
     kept = docs.drop("lang_pred", "lang_score", "lang_rejected")
@@ -119,12 +122,13 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text", least_simila
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
             counts = trigram_counts(column)
-            similar = _normalised(counts * weights) @ centres.T
-            enough = np.rint(np.expm1(counts).sum(axis=1)) >= LEAST_TRIGRAMS
+            similar = np.zeros((len(column), 1)) if not languages else _normalised(counts * weights) @ centres.T
+            trigrams = np.expm1(counts).sum(axis=1)
+            limit = least_similarity * trigrams / (trigrams + HALF_LIMIT_TRIGRAMS) if languages else 0
             letters = np.asarray(pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False))
             best = np.where(letters, similar.argmax(axis=1), len(languages))
             score = np.where(letters, similar.max(axis=1), 0).astype(float).clip(0, 1)
-            out = [pa.array(names[best], pa.string()), pa.array(score), pa.array(~letters | (enough & (score < least_similarity)))]
+            out = [pa.array(names[best], pa.string()), pa.array(score), pa.array(~letters | (score < limit))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *out], names=[*batch.schema.names, *[f.name for f in added]])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *added]))

@@ -40,3 +40,10 @@ def test_short_texts_with_letters_are_kept(spark, data_root):
     texts = ["A.", "De.", "Ereaea.", "Thlyntsh.", "7."]
     got = {r["doc_id"]: r["lang_rejected"] for r in language.identify(documents(spark, texts), model).collect()}
     assert got == {0: False, 1: False, 2: False, 3: False, 4: True}
+
+
+def test_without_labels(spark):
+    none = documents(spark, ["some text", "7"]).withColumn("lang", F.lit(None).cast("string"))
+    for labelled in (none, none.where("false")):
+        got = language.identify(none, language.fit(labelled)).orderBy("doc_id").collect()
+        assert [(r["lang_pred"], r["lang_score"], r["lang_rejected"]) for r in got] == [("und", 0.0, False), ("und", 0.0, True)]
