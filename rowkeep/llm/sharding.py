@@ -2,7 +2,7 @@
 
 Documents with equal texts form a group and stay together. Small groups are packed as
 bundles, so that the packing works on a few thousand sizes however large the table is;
-a group too large for an even result is cut into parts. Each unit, from the largest to
+a group larger than a whole shard is cut into parts. Each unit, from the largest to
 the smallest, goes to the shard where the dot product of its size with the room left is
 highest.
 """
@@ -17,8 +17,6 @@ from rowkeep.sources.outputs import materialize
 
 # Bundles of small groups; each is a numbering cell of about 1/BUNDLES of the rows.
 BUNDLES = 4096
-# A group above this part of a shard is placed in parts.
-WHOLE_GROUP = 0.5
 
 
 def _sizes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -29,7 +27,7 @@ def _sizes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         (F.octet_length(body) + 1).cast("long").alias("size"),
         (F.length(body) - F.length(F.translate(body, " \n\t", "")) + 1).cast("long").alias("tokens"),
         F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
-        F.xxhash64(text).alias("group"),
+        F.xxhash64(body).alias("group"),
     )
 
 
@@ -54,6 +52,8 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     """Place every document: doc_id, size (UTF-8 bytes + 1), text_crc32, shard and slot.
 
     Slots number the rows of a shard from 0 without gaps. A null text counts as empty.
+    Documents with equal texts share a shard, unless they exceed a shard's fair share of the
+    rows, bytes or tokens; then they are spread.
     Repeated rows are placed like any other; an empty table gives no rows.
     """
     sizes = materialize(docs.sparkSession, _sizes(docs, doc_id, text), "sharding")
@@ -80,7 +80,7 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     order = sorted(parts)
     units: dict[tuple[int, int], list[int]] = {}  # what is placed as one: a bundle, a whole group or a part of one
     for i, row in enumerate(found):
-        whole = row["cell"] >= 0 or large[order[-1 - row["cell"]]] * shards <= WHOLE_GROUP
+        whole = row["cell"] >= 0 or large[order[-1 - row["cell"]]] * shards <= 1
         units.setdefault((row["cell"], 0 if whole else row["part"]), []).append(i)
     vectors = np.array([[sum(found[i][n] for i in own) for n in names] for own in units.values()], float)
     placed: dict[tuple[int, int], tuple[int, int]] = {}
