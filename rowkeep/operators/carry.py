@@ -32,8 +32,9 @@ def order_cuts(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK)
     One aggregate over the order column: its row count and its approximate quantiles.
     There are at most MOST_CHUNKS chunks; beyond that they grow with the table.
     """
-    shares = [i / MOST_CHUNKS for i in range(1, MOST_CHUNKS)]
-    rows, cuts = df.agg(F.count(order), F.percentile_approx(order, shares, 4 * MOST_CHUNKS)).first()
+    # As SQL text, since thousands of single literals take seconds to build.
+    shares = ", ".join(f"{i / MOST_CHUNKS}D" for i in range(1, MOST_CHUNKS))
+    rows, cuts = df.agg(F.count(order), F.expr(f"percentile_approx(`{order}`, array({shares}), {4 * MOST_CHUNKS})")).first()
     chunks = min(MOST_CHUNKS, math.ceil(rows / rows_per_chunk))
     return sorted({int(cuts[i * MOST_CHUNKS // chunks - 1]) for i in range(1, chunks)})
 
