@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeep import session
-from rowkeep.functions.fields import WHITESPACE, strip_whitespace
 from rowkeep.operators import books as ops
 from rowkeep.operators.validate import error_rows
 from rowkeep.sources import outputs
+from rowkeep.sources.files import read_request_lines
 from rowkeep.sources.tables import load, utc_day
 from rowkeep.specs import BOOKS
 
@@ -47,9 +47,7 @@ def book_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     group_id is the smallest key among them. Groups are an aggregate joined back to the
     books, so a title that very many books share is spread over many tasks.
     """
-    books = load(spark, base_dir, "book_catalog").select(*BOOKS.names)
-    plain = [F.regexp_replace(strip_whitespace(F.lower(c)), f"[{WHITESPACE}]+", " ").alias(f"_{c}") for c in ("title", "authour")]
-    books = books.select("*", *plain)
+    books = ops.plain_book(load(spark, base_dir, "book_catalog").select(*BOOKS.names))
     groups = books.groupBy("_title", "_authour").agg(F.min("id").alias("group_id"), F.count("*").alias("n_books"))
     return books.join(groups.where("n_books > 1"), ["_title", "_authour"]).select(*BOOKS.names, "group_id", "n_books")
 
@@ -86,11 +84,16 @@ def run_book_batch(spark: SparkSession, catalog: DataFrame, posts: DataFrame, ou
     parse and validation run once.
     """
     session.configure(spark)
-    validated = outputs.materialize(spark, ops.validated_submissions(posts), "book_validated")
+    return _insert(spark, catalog, ops.validated_submissions(posts), out_dir)
+
+
+def _insert(spark: SparkSession, catalog: DataFrame, submissions: DataFrame, out_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Insert validated submissions; outcomes and errors also carry the columns in ``keep``."""
+    validated = outputs.materialize(spark, submissions, "book_validated")
     state = ops.key_state(catalog, validated)
-    outputs.write_parquet(ops.outcomes(validated, state), f"{out_dir}/outcomes")
+    outputs.write_parquet(ops.outcomes(validated, state, keep), f"{out_dir}/outcomes")
     written = spark.read.parquet(f"{out_dir}/outcomes")
-    outputs.write_parquet(error_rows(written.where(~F.col("is_valid")), ["seq", "id"]), f"{out_dir}/errors")
+    outputs.write_parquet(error_rows(written.where(~F.col("is_valid")), ["seq", *keep, "id"]), f"{out_dir}/errors")
     return outputs.write_and_read_back(
         spark, ops.catalog_after(state), f"{out_dir}/catalog", BOOKS.schema(), sort_by="id"
     )
@@ -102,6 +105,37 @@ def book_post_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_book_batch(spark, load(spark, base_dir, "book_catalog"), load(spark, base_dir, "book_posts"), out)
 
 
+def import_book_files(spark: SparkSession, catalog: DataFrame, folder: str, out_dir: str) -> DataFrame:
+    """Insert the books of a folder of raw text files and report on every line.
+
+    Lines count in the order of file name and line; ``sources.files`` says what they hold.
+    Writes ``outcomes``, ``errors`` (with file and line) and ``catalog`` under ``out_dir``,
+    and returns file, line, id and status: created, duplicate, invalid or unreadable.
+    """
+    session.configure(spark)
+    lines = ops.validated_lines(read_request_lines(spark, folder))
+    _insert(spark, catalog, lines, out_dir, keep=("file", "line", "is_readable"))
+    status = F.when(F.col("is_readable"), F.col("status")).otherwise("unreadable")
+    return spark.read.parquet(f"{out_dir}/outcomes").select("file", "line", "id", status.alias("status"))
+
+
+def book_lost_post_rescue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store valid books that were lost because their key was taken, each under a new free key.
+
+    The new keys keep the order and the distances of the submissions' seq, so no ranking
+    over all of them is needed. The rescued books are added to the catalogue of the batch.
+    """
+    out = outputs.run_dir(spark, "book_lost_post_rescue")
+    catalog = run_book_batch(spark, load(spark, base_dir, "book_catalog"), load(spark, base_dir, "book_posts"), out)
+    lost = outputs.materialize(spark, ops.lost_books(spark.read.parquet(f"{out}/outcomes"), catalog), "lost_books")
+    low, high = lost.agg(F.min("seq"), F.max("seq")).first()
+    start = 0 if low is None else ops.first_free_key(catalog, high - low + 1)
+    new_id = F.lit(start).cast("long") + (F.col("seq") - F.lit(low or 0).cast("long"))
+    rescued = outputs.materialize(spark, lost.select("seq", F.col("id").alias("taken_id"), new_id.alias("new_id"), "title", "authour"), "rescued_books")
+    rescued.select(F.col("new_id").alias("id"), "title", "authour").write.mode("append").parquet(f"{out}/catalog")
+    return rescued
+
+
 def book_post_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Submissions per UTC arrival day and status, with redelivered copies counted apart."""
     validated = _validated(spark, base_dir)

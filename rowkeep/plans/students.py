@@ -180,6 +180,21 @@ def student_copy_families(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def deleted_student_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The request log without the bodies sent for students who are gone, written anew.
+
+    A student is gone if a request deleted the row and none exists at the end. Applying
+    the result gives the same roster as the log itself. One row per distinct request;
+    ``erased`` tells whether its body was of a gone student, whatever became of it.
+    """
+    log = change_log(spark, base_dir)
+    outcomes = outputs.materialize(spark, log.outcomes().select("seq", "op", "id", "status"), "student_outcomes")
+    gone = outcomes.where(F.col("status") == "deleted").select("id").distinct().join(log.final_table().select("id"), "id", "left_anti")
+    theirs = outcomes.where(F.col("op").isin(*BODY_OPS)).join(gone, "id", "left_semi").select("seq", F.lit(True).alias("erased"))
+    rows = distinct_requests(requests(spark, base_dir)).join(theirs, "seq", "left").withColumn("erased", F.coalesce("erased", F.lit(False)))
+    return outputs.materialize(spark, rows.withColumn("payload", F.when(~F.col("erased"), F.col("payload"))), "erased_student_requests")
+
+
 def _batch_of(op: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
         return change_log(spark, base_dir, (op,)).final_table()

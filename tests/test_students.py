@@ -126,3 +126,20 @@ def test_validation_report_matches_model(spark, tables, model):
                 want.add((r["seq"], field, code))
     got = {(r["seq"], r["field"], r["code"]) for r in S.validation_error_report(spark, tables).collect()}
     assert got == want
+
+
+def test_erased_log_leads_to_the_same_roster(spark, tables, model, tmp_path):
+    _, reqs, table, outcomes, _, _ = model
+    gone = {key for _, key, status in outcomes.values() if status == "deleted"} - set(table)
+    got = S.deleted_student_erasure(spark, tables)
+    sent = {r["seq"]: r for r in reqs}
+    found = {r["seq"]: r for r in got.collect()}
+    assert found.keys() == sent.keys() and any(r["erased"] for r in found.values())
+    for seq, r in found.items():
+        erased = r["op"] in ("create", "update", "patch") and outcomes[seq][1] in gone
+        assert r["erased"] == erased and r["payload"] == (None if erased else sent[seq]["payload"])
+    (tmp_path / "student_roster.parquet").symlink_to(f"{tables}/student_roster.parquet")
+    got.drop("erased").write.parquet(str(tmp_path / "student_requests.parquet"))
+    assert _table(S.student_change_batch(spark, str(tmp_path))) == table
+    again = {r["seq"]: r["payload"] for r in S.deleted_student_erasure(spark, str(tmp_path)).collect()}
+    assert again == {seq: r["payload"] for seq, r in found.items()}
