@@ -45,3 +45,13 @@ def test_marks_inside_texts_and_merged_turns(spark):
     check(rows, got)
     assert got[1]["formatted"].count("<turn>") == 4
     assert not read_back(spark.createDataFrame([], SCHEMA))
+
+
+def test_very_long_conversation(spark):
+    # Made-up turns: long runs of one role, more turns than one chunk of totals holds.
+    roles = [("user", "assistant")[(i // 7) % 2] for i in range(20_000)]
+    turns = spark.createDataFrame([(1, i, role, f"é{i}<next>") for i, role in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    row = chat.format_conversations(turns).select("formatted", "loss_spans", chat.read_turns(F.col("formatted")).alias("turns")).first()
+    assert [tuple(t) for t in row["turns"]] == [(role, f"é{i}<next>") for i, role in enumerate(roles)]
+    said = [row["formatted"][s["start"] : s["start"] + s["length"]] for s in row["loss_spans"]]
+    assert said == [f"é{i}<\\next>" for i, role in enumerate(roles) if role == "assistant"]
