@@ -36,13 +36,20 @@ def chunks(pages: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     Payloads are cut every ``chunk_chars`` characters, and within each text that could
     be taken for the border of two records.
     """
-    body = F.coalesce("html", F.lit(""))
-    starts = F.sequence(F.lit(0), F.floor((F.length(body) - 1) / chunk_chars).cast("int"))
-    pieces = F.when(F.length(body) > chunk_chars, F.transform(starts, lambda i: F.substr(body, i * chunk_chars + 1, F.lit(chunk_chars)))).otherwise(F.array(body))
-    apart = F.flatten(F.transform(pieces, lambda p: F.split(p, r"(?<=^WARC|\nWARC)(?=/1\.0)")))
-    pieces = F.when(F.contains(body, F.lit("WARC/1.0")), apart).otherwise(pieces)
-    cut = pages.withColumn("_pieces", pieces).drop("html")
-    return cut.select("*", F.posexplode("_pieces").alias("chunk_no", "chunk")).withColumn("last", F.col("chunk_no") == F.size("_pieces") - 1).drop("_pieces")
+    piece_of = lambda i: F.substr("_body", i * chunk_chars + 1, F.lit(chunk_chars))
+    apart = lambda piece: F.split(piece, r"(?<=^WARC|\nWARC)(?=/1\.0)")
+    marked = lambda text: F.contains(text, F.lit("WARC/1.0"))
+
+    # Only the places of the chunks are listed for a page; each row then cuts its own chunk.
+    pieces = F.sequence(F.lit(0), F.greatest(F.floor((F.length("_body") - 1) / chunk_chars), F.lit(0)).cast("int"))
+    place = lambda i, j: F.struct(i.alias("piece"), j.alias("part"))
+    parts = F.flatten(F.transform(pieces, lambda i: F.transform(F.sequence(F.lit(0), F.size(apart(piece_of(i))) - 1), lambda j: place(i, j))))
+    places = F.when(marked("_body"), parts).otherwise(F.transform(pieces, lambda i: place(i, F.lit(0))))
+    listed = pages.withColumn("_body", F.coalesce("html", F.lit(""))).drop("html").withColumn("_places", places)
+    placed = listed.select("*", F.posexplode("_places").alias("chunk_no", "_at")).withColumn("last", F.col("chunk_no") == F.size("_places") - 1)
+    cut = placed.withColumn("_piece", piece_of(F.col("_at.piece")))
+    chunk = F.when(marked("_piece"), F.get(apart(F.col("_piece")), F.col("_at.part"))).otherwise(F.col("_piece"))
+    return cut.withColumn("chunk", chunk).drop("_body", "_places", "_at", "_piece")
 
 
 def payload_digests(chunked: DataFrame) -> DataFrame:
