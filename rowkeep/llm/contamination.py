@@ -2,14 +2,16 @@
 
 The items form an inverted index with BM25 weights, scaled so that a passage with all of
 an item's words scores 1. Items lie in blocks, and each term knows its highest weight in
-each block. Every passage of every document is a query: blocks whose highest weights
-cannot reach the threshold are skipped, the items of the others are scored. What is
+each block. Every passage of every document is a query: its terms step through the items
+together, past all items and blocks whose highest weights cannot reach the threshold. What is
 retrieved is verified by the word runs that document and item share.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ BLOCK_PARTS = 16
 ITEMS_AT_ONCE = 1024
 LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.8
+# The order of a sum may change its last digits.
+ROUNDING = 1e-9
 K1, B = 1.2, 0.75
 
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
@@ -53,7 +57,8 @@ class Index:
         weight = rare[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[part] / max(length.mean() if len(length) else 1, 1)))
         weight /= np.bincount(part, weight, minlength=len(parts))[part]
         order = np.argsort(term, kind="stable")
-        self.part, self.weight = part[order], weight[order]
+        # Lists, since the cursors read them one by one.
+        self.parts, self.weights = part[order].tolist(), weight[order].tolist()
         self.ends = np.concatenate([[0], np.cumsum(held_by)])
         self.highest = np.zeros((len(self.terms) + 1, len(parts) // BLOCK_PARTS + 1))
         np.maximum.at(self.highest, (term, part // BLOCK_PARTS), weight)  # the last row is for unknown words
@@ -81,11 +86,47 @@ class Index:
         for i in np.flatnonzero(hopeful.any(axis=1)):
             text = owner[i]
             terms = np.unique(at[starts[i] : min(starts[i] + 2 * self.half, found.bounds[text + 1])])
-            postings = np.concatenate([np.arange(self.ends[t], self.ends[t + 1]) for t in terms if t < len(self.terms)])
-            postings = postings[hopeful[i][self.part[postings] // BLOCK_PARTS]]
-            scores = np.bincount(self.part[postings], self.weight[postings])
-            for part in np.flatnonzero(scores >= LEAST_SCORE):
-                yield int(text), int(self.items[part]), float(scores[part])
+            for part, score in self._reaching(terms[terms < len(self.terms)]):
+                yield int(text), int(self.items[part]), score
+
+    def _reaching(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
+        """(part, score) of the parts that reach LEAST_SCORE with these different terms.
+
+        Each term has a cursor on its next part. In the order of these parts, the pivot is
+        the first at which the terms' highest weights add up to the threshold: no part
+        before it can reach it. The cursors behind jump there; a pivot in a block that
+        cannot reach the threshold sends them to the next block that can.
+        """
+        highest = self.highest[terms]
+        blocks = np.flatnonzero(highest.sum(axis=0) >= LEAST_SCORE - ROUNDING).tolist()
+        if not blocks:
+            return
+        top = highest[:, blocks].max(axis=1)
+        there = top > 0
+        cursors = [[self.parts[at], at, end, most] for at, end, most in zip(self.ends[terms[there]].tolist(), self.ends[terms[there] + 1].tolist(), top[there].tolist())]
+        while cursors:
+            cursors.sort()
+            reach, pivot = 0.0, None
+            for cursor in cursors:
+                reach += cursor[3]
+                if reach >= LEAST_SCORE - ROUNDING:
+                    pivot = cursor[0]
+                    break
+            if pivot is None:
+                return
+            block = bisect_left(blocks, pivot // BLOCK_PARTS)
+            if block == len(blocks):
+                return
+            goal = max(pivot, blocks[block] * BLOCK_PARTS)
+            if cursors[0][0] == goal:
+                score = sum(self.weights[c[1]] for c in takewhile(lambda c: c[0] == goal, cursors))
+                if score >= LEAST_SCORE:
+                    yield goal, score
+                goal += 1
+            for cursor in takewhile(lambda c: c[0] < goal, cursors):
+                cursor[1] = bisect_left(self.parts, goal, cursor[1], cursor[2])
+                cursor[0] = self.parts[cursor[1]] if cursor[1] < cursor[2] else None
+            cursors = [c for c in cursors if c[0] is not None]
 
 
 def overlap(item: np.ndarray, text: np.ndarray) -> float:
