@@ -6,6 +6,7 @@ from duck import rows
 
 import service_model as M
 from rowkeep.plans import books as B
+from rowkeep.sources.tables import SCHEMAS
 
 
 def _model(folder):
@@ -75,3 +76,12 @@ def test_key_lookup_pushes_filter(spark, tables):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,7)]" in plan
     assert [r["id"] for r in df.collect()] == [r[0] for r in rows(tables, "SELECT id FROM book_catalog WHERE id = 7")]
+
+
+def test_the_error_report_parses_each_body_once(spark, tmp_path):
+    # Made-up bodies.
+    rows = [(1, None, None, "application/json", '{"id": 5, "title": " "}'), (2, None, None, "application/json", '{"id": 6, "title": "a", "authour": "b"}')]
+    spark.createDataFrame(rows, SCHEMAS["book_posts"]).write.parquet(str(tmp_path / "book_posts.parquet"))
+    report = B.book_post_validation_errors(spark, str(tmp_path))
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+    assert {tuple(r) for r in report.collect()} == {(1, 5, "authour", "required"), (1, 5, "title", "blank")}
