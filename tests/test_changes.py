@@ -120,3 +120,11 @@ def test_chunks_stay_even_and_change_no_result(spark):
     for how in ("last", "max", "sum"):
         one, many = (carry_last(rows, "key", "seq", c, ["v"], how) for c in ([], cuts))
         assert one.exceptAll(many.select(one.columns)).isEmpty() and many.count() == 20_000
+
+
+def test_a_row_searches_the_cuts_once(spark):
+    cuts = [-5, 0, 3, 4, 90, 91, 1000]
+    where = chunk_of("seq", cuts)
+    assert str(where).count("seq") == 1
+    rows = spark.range(-10, 1100).withColumnRenamed("id", "seq").select("seq", where.alias("chunk")).collect()
+    assert all(r["chunk"] == sum(c <= r["seq"] for c in cuts) for r in rows)
