@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,6 +64,21 @@ def test_words_make_room_for_others(library, monkeypatch):
         assert len(encoder.known) < 50
 
 
+def test_workers_forget_words_when_a_task_ends(spark):
+    encode_texts(documents(spark, [f"word{chr(97 + i)}" for i in range(20)]), PATH).collect()
+    with open(PATH, encoding="utf-8") as f:
+        spec = f.read()
+
+    def remembered(batches):
+        from rowkeep.llm.bpe import _encoder
+
+        encoder = _encoder(spec)
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(encoder.known) - len(encoder.special)] * batch.num_rows})
+
+    assert {r["n"] for r in spark.range(8).repartition(8).mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_documents(spark, tables, library):
     got = encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), PATH).collect()
     check([r["text"] for r in got], [bytes(r["token_ids"]) for r in got], [r["decoded"] for r in got], library)
